@@ -299,8 +299,8 @@ def daily_counts(history: DataFrame, first_day: _dt.date, last_day: _dt.date) ->
     deltas = history.select(
         F.explode(
             F.array(
-                F.struct(F.greatest(start, lo).alias("day"), F.lit(1).alias("d"), F.lit(0).alias("o")),
-                F.struct(F.greatest(end, lo).alias("day"), F.lit(-1).alias("d"), F.lit(0).alias("o")),
+                F.struct(F.when(start.isNotNull(), F.greatest(start, lo)).alias("day"), F.lit(1).alias("d"), F.lit(0).alias("o")),
+                F.struct(F.when(end.isNotNull(), F.greatest(end, lo)).alias("day"), F.lit(-1).alias("d"), F.lit(0).alias("o")),
                 F.struct(utc_date("valid_from").alias("day"), F.lit(0).alias("d"), F.lit(1).alias("o")),
             )
         ).alias("e")
