@@ -7,13 +7,13 @@ Workspace layout (all Parquet):
 * ``silver/batch_id=b``            flattened creates and updates of landed batch ``b``
 * ``quarantine/batch_id=b``        log rows that flattening set aside, with their reason
 * ``candidates/b=<b>``             each trip's newest change over batches ``1..b``
-* ``history/closed/batch_id=b``    versions closed by batch ``b`` (closed versions never change)
-* ``history/current/b=<b>``        the open versions after batch ``b``
+* ``history/b=<b>/kind=closed``    versions closed by batch ``b`` (closed versions never change)
+* ``history/b=<b>/kind=current``   the open versions after batch ``b``
 * ``published/b=<b>``              written only after batch ``b`` passed its checks
 
 A batch rewrites only the open versions and appends the versions it closed, so the cost of a
 batch grows with the number of trips, not with the length of the history. The history after
-batch ``b`` is ``closed`` up to ``b`` plus ``current/b=<b>``. A stopped run is resumed by passing
+batch ``b`` is the closed versions up to ``b`` plus the open ones of ``b``. A stopped run is resumed by passing
 its workspace path: it continues after the last published batch, and because every step of a
 batch replaces exactly that batch's outputs, the result is the same as an uninterrupted run.
 
@@ -36,7 +36,7 @@ from tidemark.plans import tables
 from tidemark.plans.log_jobs import keyed_trips
 from tidemark.plans.quality_jobs import batch_checks
 from tidemark.sources import changelog
-from tidemark.sources.tables import Workspace, path_exists, write_parquet
+from tidemark.sources.tables import Workspace, write_parquet
 from tidemark.spec import TRIPS, HistorySpec
 
 COLS = list(TRIPS.history_columns)
@@ -61,42 +61,50 @@ def silver_changes(silver: DataFrame, spec: HistorySpec = TRIPS) -> DataFrame:
 class BatchFlow:
     """Runs the batch job over a change feed in a workspace; see the module docstring."""
 
-    def __init__(self, spark: SparkSession, workspace: Workspace, spec: HistorySpec = TRIPS):
+    def __init__(self, spark: SparkSession, workspace: Workspace, spec: HistorySpec = TRIPS, quarantine: bool = True):
         self.spark = spark
         self.ws = workspace
         self.spec = spec
+        self.quarantine = quarantine
+        self._rows: dict[int, int] = {}
+        envelope = spec.envelope_type
+        self.bronze_type = T.StructType([f for f in envelope.fields if f.name != "batch_id"]).add("batch_id", T.IntegerType())
+        silver = normalize.flatten(spark.createDataFrame([], envelope), spec).schema
+        self.silver_type = T.StructType([f for f in silver.fields if f.name != "batch_id"]).add("batch_id", T.IntegerType())
+        self.history_type = spec.history_type.add("b", T.IntegerType()).add("kind", T.StringType())
+        self.candidate_type = T.StructType(
+            [
+                T.StructField(spec.key, T.StringType()),
+                T.StructField("ts_ms", T.LongType()),
+                T.StructField("seq", T.LongType()),
+                T.StructField("img", spec.image_type),
+            ]
+        )
+
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.ws.table(name))
 
     # -- reading the published state -------------------------------------------------------
 
     def last_published(self) -> int:
-        path = self.ws.table("published")
-        if not path_exists(self.spark, path):
+        if not self.ws.exists("published"):
             return 0
-        row = self.spark.read.parquet(path).agg(F.max("b")).first()
-        return int(row[0] or 0)
+        rows = self._read("published", T.StructType().add("rows", T.LongType()).add("b", T.IntegerType())).collect()
+        for r in rows:
+            self._rows[int(r["b"])] = int(r["rows"])
+        return max(self._rows, default=0)
 
     def published_rows(self, b: int) -> int | None:
         """History rows recorded when batch ``b`` was published."""
-        if b == 0:
-            return None
-        return int(self.spark.read.parquet(self.ws.table(f"published/b={b}")).first()["rows"])
+        return self._rows.get(b)
 
     def history(self, b: int) -> DataFrame:
-        """The history as it stood after batch ``b``."""
+        """The history as it stood after batch ``b``: versions closed up to ``b`` and the open ones."""
         if b == 0:
             return empty_history(self.spark, self.spec)
-        current = self.spark.read.parquet(self.ws.table(f"history/current/b={b}"))
-        closed_path = self.ws.table("history/closed")
-        if path_exists(self.spark, closed_path):
-            schema = self.spec.history_type.add("batch_id", T.IntegerType())
-            closed = self.spark.read.schema(schema).parquet(closed_path).where(F.col("batch_id") <= b).drop("batch_id")
-            return closed.select(*COLS).unionByName(current.select(*COLS))
-        return current.select(*COLS)
-
-    def _candidates(self, b: int) -> DataFrame | None:
-        if b == 0:
-            return None
-        return self.spark.read.parquet(self.ws.table(f"candidates/b={b}"))
+        h = self._read("history", self.history_type)
+        keep = ((F.col("kind") == "closed") & (F.col("b") <= b)) | ((F.col("kind") == "current") & (F.col("b") == b))
+        return h.where(keep).select(*COLS)
 
     # -- one batch ---------------------------------------------------------------------------
 
@@ -104,50 +112,42 @@ class BatchFlow:
         """Land, flatten, merge and check batch ``b``; publish it when the checks pass."""
         spark, ws, spec = self.spark, self.ws, self.spec
         changelog.land(feed.where(F.col("batch_id") == F.lit(b)), ws.table("bronze"), b)
-        landed = changelog.read_log(spark, ws.table("bronze")).where(F.col("batch_id") == F.lit(b))
-        write_parquet(normalize.quarantine(landed), ws.table("quarantine"), mode="overwrite", partition_by=("batch_id",), dynamic=True)
+        landed = self._read("bronze", self.bronze_type).where(F.col("batch_id") == F.lit(b))
+        if self.quarantine:
+            write_parquet(normalize.quarantine(landed), ws.table("quarantine"), mode="overwrite", partition_by=("batch_id",), dynamic=True)
         write_parquet(normalize.flatten(landed), ws.table("silver"), mode="overwrite", partition_by=("batch_id",), dynamic=True)
-        silver_b = spark.read.parquet(ws.table("silver")).where(F.col("batch_id") == F.lit(b))
+        silver_all = self._read("silver", self.silver_type)
+        silver_b = silver_all.where(F.col("batch_id") == F.lit(b))
 
         # Each trip's candidate is its newest change over batches 1..b; only trips whose
         # candidate moved in this batch can change the history.
         newest = history.latest_per_key(silver_changes(silver_b, spec))
-        previous = self._candidates(b - 1)
-        if previous is None:
+        if b == 1:
             moved, candidates = newest, newest
         else:
+            previous = self._read(f"candidates/b={b - 1}", self.candidate_type)
             moved = newest.join(previous.select(spec.key, F.struct("ts_ms", "seq").alias("__p")), spec.key, "left").where(
                 F.col("__p").isNull() | (F.struct("ts_ms", "seq") > F.col("__p"))
             ).drop("__p")
             candidates = history.latest_per_key(previous.unionByName(newest))
         write_parquet(candidates, ws.table(f"candidates/b={b}"), mode="overwrite")
 
-        current = empty_history(spark, spec) if b == 1 else spark.read.parquet(ws.table(f"history/current/b={b - 1}"))
-        merged = history.merge_latest(current.select(*COLS), moved, spec)
-        stage = ws.table(f"staging/merged/b={b}")
-        write_parquet(merged, stage, mode="overwrite")
-        merged = spark.read.parquet(stage)
-        write_parquet(
-            merged.where(~F.col("is_current")).withColumn("batch_id", F.lit(b)),
-            ws.table("history/closed"),
-            mode="overwrite",
-            partition_by=("batch_id",),
-            dynamic=True,
-        )
-        write_parquet(merged.where(F.col("is_current")), ws.table(f"history/current/b={b}"), mode="overwrite")
+        # Closed versions are appended under this batch; the open ones replace the previous set.
+        current = self.history(b - 1).where(F.col("is_current")) if b > 1 else empty_history(spark, spec)
+        merged = history.merge_latest(current, moved, spec)
+        out = merged.select(*COLS, F.when(F.col("is_current"), F.lit("current")).otherwise(F.lit("closed")).alias("kind"))
+        write_parquet(out, ws.table(f"history/b={b}"), mode="overwrite", partition_by=("kind",))
 
         hist = self.history(b)
-        previous_rows = self.published_rows(b - 1)
-        silver_all = spark.read.parquet(ws.table("silver"))
-        checks = batch_checks(landed, silver_all, hist, real_changes=False, previous_rows=previous_rows)
+        checks = batch_checks(landed, silver_all, hist, real_changes=False, previous_rows=self.published_rows(b - 1))
         report = quality.gate(checks)
         rows = next(o for c, _, o in report if c == "growth")
-        marker = spark.createDataFrame([(rows,)], "rows long")
-        write_parquet(marker, ws.table(f"published/b={b}"), mode="overwrite")
+        write_parquet(spark.createDataFrame([(rows,)], "rows long"), ws.table(f"published/b={b}"), mode="overwrite")
+        self._rows[b] = rows
         return report
 
     def run(self, feed: DataFrame, batch_ids: Sequence[int]) -> DataFrame:
-        """Write the fact table once, then process the batches after the last published one."""
+        """Process, in order, the batches after the last published one; return the history."""
         done = self.last_published()
         for b in sorted(batch_ids):
             if b > done:
