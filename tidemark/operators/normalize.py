@@ -82,7 +82,8 @@ def flatten(log: DataFrame, spec: HistorySpec = TRIPS) -> DataFrame:
 QUARANTINE_REASONS = ("op_null", "op_unknown", "image_missing", "key_missing", "redelivered")
 
 
-def _first_broken_rule(spec: HistorySpec) -> Column:
+def first_broken_rule(spec: HistorySpec = TRIPS) -> Column:
+    """The first of op_null, op_unknown, image_missing, key_missing a row breaks, or NULL."""
     is_change = F.col("op").isin(*CHANGE_OPS)
     image = F.when(is_change, F.col("after")).otherwise(F.col("before"))
     return (
@@ -101,7 +102,7 @@ def quarantine(log: DataFrame, spec: HistorySpec = TRIPS) -> DataFrame:
     reported under it. Copies are grouped by ``seq`` with a map-side partial count.
     """
     grouped = (
-        log.select("seq", "batch_id", "op", _first_broken_rule(spec).alias("reason"))
+        log.select("seq", "batch_id", "op", first_broken_rule(spec).alias("reason"))
         .groupBy("seq", "batch_id", "op", "reason")
         .agg(F.count(F.lit(1)).alias("n"))
     )
