@@ -152,10 +152,12 @@ class SilverStream(_Stream):
 class HistoryStream(_Stream):
     """The full type-2 history kept up to date from a change-log stream.
 
-    Changes are stored by hash bucket of the trip and epoch. A micro-batch rebuilds the trips
-    it touches from all their stored changes (so late and repeated events land exactly where a
-    full rebuild would put them), stages the new content of the touched buckets, and then
-    replaces only those buckets of the published history.
+    Changes are appended to a store partitioned by hash bucket of the trip. A replayed
+    micro-batch appends copies of events already stored, which the version builder collapses
+    like any redelivery, so the store needs no per-epoch bookkeeping. A micro-batch rebuilds the
+    trips it touches from all their stored changes (so late and repeated events land exactly
+    where a full rebuild would put them), stages the new content of the touched buckets, and
+    then replaces only those buckets of the published history.
     """
 
     name = "history"
@@ -172,7 +174,6 @@ class HistoryStream(_Stream):
             .add("op", T.StringType())
             .add("img", spec.image_type)
             .add("bucket", T.IntegerType())
-            .add("epoch", T.LongType())
         )
         self.history_type = spec.history_type.add("bucket", T.IntegerType())
 
@@ -181,16 +182,15 @@ class HistoryStream(_Stream):
 
     def _batch(self, df: DataFrame, epoch: int) -> None:
         spec = self.spec
-        ev = normalize.changes(df, spec).drop("batch_id").withColumn("bucket", self.bucket())
-        ev = ev.withColumn("epoch", F.lit(epoch).cast("long")).persist()
-        write_parquet(ev, self.path("changes"), mode="overwrite", partition_by=("bucket", "epoch"), dynamic=True)
+        ev = normalize.changes(df, spec).drop("batch_id").withColumn("bucket", self.bucket()).persist()
         buckets = _small_values(ev, "bucket")
         if not buckets:
             ev.unpersist()
             return
+        write_parquet(ev, self.path("changes"), mode="append", partition_by=("bucket",))
         touched = ev.select(spec.key).distinct()
         store = self.read("changes", self.change_type).where(_in("bucket", buckets))
-        rebuilt = history.build_versions(store.join(touched, spec.key, "left_semi").drop("bucket", "epoch"), spec)
+        rebuilt = history.build_versions(store.join(touched, spec.key, "left_semi").drop("bucket"), spec)
         rebuilt = rebuilt.select(*spec.history_columns).withColumn("bucket", self.bucket())
         if self._exists("history"):
             old = self.read("history", self.history_type).where(_in("bucket", buckets))
@@ -201,7 +201,6 @@ class HistoryStream(_Stream):
         write_parquet(new, staged, mode="overwrite")
         staged_rows = self.spark.read.schema(self.history_type).parquet(staged)
         write_parquet(staged_rows, self.path("history"), mode="overwrite", partition_by=("bucket",), dynamic=True)
-        write_parquet(self.spark.createDataFrame([(epoch,)], "epoch long"), self.path(f"_published/epoch={epoch}"), mode="overwrite")
         ev.unpersist()
 
     def history(self) -> DataFrame:
