@@ -49,8 +49,12 @@ def changes(log: DataFrame, spec: HistorySpec = TRIPS, *, deletes: bool = False)
     keyed by their before image. Redelivered copies are NOT removed here: the versioning
     operators collapse them together with same-instant events in one aggregation.
     """
-    keep = usable_change(spec) | usable_delete(spec) if deletes else usable_change(spec)
-    return log.where(keep).select(
+    if not deletes:
+        # Only the after image is referenced, so the scan never reads the before image.
+        return log.where(usable_change(spec)).select(
+            F.col("after").getField(spec.key).alias(spec.key), "ts_ms", "seq", "batch_id", "op", F.col("after").alias("img")
+        )
+    return log.where(usable_change(spec) | usable_delete(spec)).select(
         F.when(F.col("op") == F.lit("d"), F.col("before").getField(spec.key))
         .otherwise(F.col("after").getField(spec.key))
         .alias(spec.key),
