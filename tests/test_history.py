@@ -221,3 +221,12 @@ def test_history_from_snapshots_closes_at_gaps(spark):
     assert out[("g", at(1704067200))] == at(1709251200) and out[("g", at(1714521600))] is None
     assert out[("x", at(1704067200))] == at(1709251200) and out[("x", at(1709251200))] == at(1714521600)
     assert out[("y", at(1709251200))] == at(1714521600)
+
+
+def test_checkpointed_build_gives_the_same_history(spark, monkeypatch):
+    from tidemark.sources import tables
+
+    ev = _events(spark, TRACE).drop("batch_id")
+    plain = as_tuples(H.build_versions(ev).select(*COLS))
+    monkeypatch.setattr(tables, "MATERIALIZE_MIN_BYTES", 0)
+    assert as_tuples(H.build_versions(ev).select(*COLS)) == plain

@@ -66,6 +66,34 @@ class Workspace:
         return self.spark.read.parquet(self.table(name))
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and continue from the stored rows.
+
+    A reliable checkpoint keeps the rows' partitioning, so later windows and aggregations on the
+    same keys need no new shuffle, and a plan that reads the rows more than once (a self-join)
+    reads the stored rows instead of recomputing and reshuffling them.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
+
+
+# Below this estimated size, recomputing a small input is cheaper than storing it.
+MATERIALIZE_MIN_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def cut_lineage_if_large(df: DataFrame, min_bytes: int | None = None) -> DataFrame:
+    """``cut_lineage`` when the estimated size is at least ``min_bytes``, else ``df`` itself."""
+    limit = MATERIALIZE_MIN_BYTES if min_bytes is None else min_bytes
+    return cut_lineage(df) if estimated_bytes(df) >= limit else df
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
