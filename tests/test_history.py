@@ -230,3 +230,21 @@ def test_checkpointed_build_gives_the_same_history(spark, monkeypatch):
     plain = as_tuples(H.build_versions(ev).select(*COLS))
     monkeypatch.setattr(tables, "MATERIALIZE_MIN_BYTES", 0)
     assert as_tuples(H.build_versions(ev).select(*COLS)) == plain
+
+
+def test_refresh_from_predecessor_equals_full_rebuild(spark):
+    rnd = random.Random(19)
+    rows = []
+    for seq in range(1, 161):
+        key = rnd.choice("aab")
+        fare = rnd.choice([10.0, 11.0, 12.0])
+        rows.append(event(seq, rnd.randint(1, 5), "u", image(key), image(key, fare), rnd.randint(0, 60) * 1000))
+    rows += rows[:7]
+    ev = _events(spark, rows)
+    full = as_tuples(H.build_versions(ev.drop("batch_id")).select(*COLS))
+    hist = history(spark, [])
+    for b in range(1, 6):
+        upto = ev.where(F.col("batch_id") <= b).drop("batch_id")
+        new = ev.where(F.col("batch_id") == b).drop("batch_id")
+        hist = spark.createDataFrame(H.refresh_from_predecessor(hist, upto, new).collect(), TRIPS.history_type)
+    assert as_tuples(hist) == full

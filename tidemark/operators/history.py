@@ -259,6 +259,50 @@ def refresh(
     return keep.select(*spec.history_columns).unionByName(rebuilt.select(*spec.history_columns))
 
 
+def refresh_from_predecessor(
+    history: DataFrame,
+    all_events: DataFrame,
+    new_events: DataFrame,
+    spec: HistorySpec = TRIPS,
+    **kw,
+) -> DataFrame:
+    """``refresh`` that re-processes only the events a batch can affect.
+
+    ``history`` must be the full history of the events before the batch, ``all_events`` every
+    event including the batch's, ``new_events`` the batch's events. For each touched key, let
+    ``t0`` be the earliest new event time and ``p`` the latest stored event before ``t0``. The
+    versions opened after ``p`` are rebuilt from the events at or after ``p`` (``p`` fixes the
+    state entering ``t0``); the version open at ``p`` only gets a new end; earlier versions are
+    kept. A key with no event before ``t0`` is rebuilt whole. The result equals the full
+    history of ``all_events``, but a key with a long past and a few new events costs only its
+    recent events, which is what keeps a very hot key cheap to refresh.
+    """
+    key = spec.key
+    cols = list(spec.history_columns)
+    first_new = new_events.groupBy(key).agg(F.min("ts_ms").alias("__t0"))
+    touched_ev = all_events.join(first_new, key, "inner")
+    pred = (
+        touched_ev.groupBy(key)
+        .agg(F.first("__t0").alias("__t0"), F.max(F.when(F.col("ts_ms") < F.col("__t0"), F.col("ts_ms"))).alias("__p"))
+    )
+    recent = touched_ev.drop("__t0").join(pred.select(key, "__p"), key, "inner").where(
+        F.col("__p").isNull() | (F.col("ts_ms") >= F.col("__p"))
+    )
+    rebuilt = build_versions(recent.drop("__p"), spec, **kw)
+    p_at = pred.select(key, from_ms("__p").alias("__p_ts"))
+    tail = rebuilt.join(p_at, key, "inner").where(F.col("__p_ts").isNull() | (F.col("valid_from") > F.col("__p_ts")))
+    first_tail = tail.groupBy(key).agg(F.min("valid_from").alias("__next"))
+    old = history.join(p_at, key, "inner").join(first_tail, key, "left")
+    open_at_p = (F.col("valid_from") <= F.col("__p_ts")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("__p_ts")))
+    kept_old = old.where(F.col("__p_ts").isNotNull() & (F.col("valid_from") <= F.col("__p_ts"))).select(
+        *[c for c in cols if c not in ("valid_to", "is_current")],
+        F.when(open_at_p, F.col("__next")).otherwise(F.col("valid_to")).alias("valid_to"),
+        F.when(open_at_p, F.col("__next").isNull()).otherwise(F.col("is_current")).alias("is_current"),
+    )
+    untouched = history.join(first_new.select(key), key, "left_anti")
+    return untouched.select(*cols).unionByName(kept_old.select(*cols)).unionByName(tail.select(*cols))
+
+
 def batch_fold(events: DataFrame, spec: HistorySpec = TRIPS, *, keep_seq: bool = False) -> DataFrame:
     """The history a run of ``merge_latest`` leaves, batch after batch, from an empty start.
 

@@ -12,6 +12,7 @@ from tidemark.operators import audit, history
 from tidemark.operators.capture import image_of
 from tidemark.operators.normalize import changes
 from tidemark.plans import tables
+from tidemark.sources.tables import Workspace, write_parquet
 from tidemark.spec import TRIPS
 
 COLS = list(TRIPS.history_columns)
@@ -41,17 +42,21 @@ def full_history_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.build_versions(ev, deletes=True).select(*COLS)
 
 
-def refreshed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def refreshed_history(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The full history of batches 1-25, refreshed with the last batch.
 
-    Only trips with a change in the last batch are rebuilt, from all their changes; the other
-    trips' rows are kept as they were.
+    Only trips with a change in the last batch are rebuilt, and only from the change before
+    their earliest new one; the other trips' rows are kept as they were. The result equals
+    rebuilding those trips from all their changes.
     """
+    ws = workspace or Workspace(spark, "refresh")
     ev = log_changes(spark, data_dir)
-    before = history.build_versions(ev.where(F.col("batch_id") < LAST_BATCH).drop("batch_id"))
-    touched = ev.where(F.col("batch_id") == LAST_BATCH).select("trip_id")
+    # The history as stored before the last batch: the table a refresh starts from.
+    write_parquet(history.build_versions(ev.where(F.col("batch_id") < LAST_BATCH).drop("batch_id")), ws.table("history"))
+    before = spark.read.schema(TRIPS.history_type).parquet(ws.table("history"))
+    new = ev.where(F.col("batch_id") == LAST_BATCH).drop("batch_id")
     upto = ev.where(F.col("batch_id") <= LAST_BATCH).drop("batch_id")
-    return history.refresh(before, upto, touched).select(*COLS)
+    return history.refresh_from_predecessor(before, upto, new).select(*COLS)
 
 
 def classified_batch(spark: SparkSession, data_dir: str, batch_id: int = 1) -> DataFrame:

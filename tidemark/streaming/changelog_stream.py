@@ -155,9 +155,9 @@ class HistoryStream(_Stream):
     Changes are appended to a store partitioned by hash bucket of the trip. A replayed
     micro-batch appends copies of events already stored, which the version builder collapses
     like any redelivery, so the store needs no per-epoch bookkeeping. A micro-batch rebuilds the
-    trips it touches from all their stored changes (so late and repeated events land exactly
-    where a full rebuild would put them), stages the new content of the touched buckets, and
-    then replaces only those buckets of the published history.
+    trips it touches from the stored change before their earliest new one (so late and repeated
+    events land exactly where a full rebuild would put them), stages the new content of the
+    touched buckets, and then replaces only those buckets of the published history.
     """
 
     name = "history"
@@ -188,15 +188,13 @@ class HistoryStream(_Stream):
             ev.unpersist()
             return
         write_parquet(ev, self.path("changes"), mode="append", partition_by=("bucket",))
-        touched = ev.select(spec.key).distinct()
-        store = self.read("changes", self.change_type).where(_in("bucket", buckets))
-        rebuilt = history.build_versions(store.join(touched, spec.key, "left_semi").drop("bucket"), spec)
-        rebuilt = rebuilt.select(*spec.history_columns).withColumn("bucket", self.bucket())
+        store = self.read("changes", self.change_type).where(_in("bucket", buckets)).drop("bucket")
         if self._exists("history"):
-            old = self.read("history", self.history_type).where(_in("bucket", buckets))
-            new = old.join(touched, spec.key, "left_anti").unionByName(rebuilt)
+            old = self.read("history", self.history_type).where(_in("bucket", buckets)).drop("bucket")
         else:
-            new = rebuilt
+            old = self.spark.createDataFrame([], spec.history_type)
+        new = history.refresh_from_predecessor(old, store, ev.drop("bucket"), spec)
+        new = new.select(*spec.history_columns).withColumn("bucket", self.bucket())
         staged = self.path(f"_staging/epoch={epoch}")
         write_parquet(new, staged, mode="overwrite")
         staged_rows = self.spark.read.schema(self.history_type).parquet(staged)
