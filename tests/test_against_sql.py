@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from tidemark.plans import capture_jobs, history_jobs, log_jobs, quality_jobs, sql
+from tidemark.plans import capture_jobs, history_jobs, layout_jobs, log_jobs, quality_jobs, sql
 
 JOBS = {
     "null_safe_keyed_trips": log_jobs.null_safe_keyed_trips,
@@ -54,6 +54,7 @@ JOBS = {
     "closed_without_end": quality_jobs.closed_without_end,
     "interval_problems": quality_jobs.interval_problems,
     "gated_full_history": quality_jobs.gated_full_history,
+    "legacy_rows": layout_jobs.clustered_history,
 }
 
 
@@ -85,3 +86,23 @@ def test_odd_rows_too(spark, data_root):
         got = oracle.spark_rows(JOBS[name](spark, odd))
         want = oracle.duck_rows(con, sql.load(name))
         assert got == want, (name, oracle.diff(got, want))
+
+
+def test_approximate_trips_per_batch_are_within_five_percent(spark, sf001, duck):
+    exact = dict(
+        duck.execute(
+            "SELECT batch_id, count(DISTINCT coalesce(after.trip_id, before.trip_id)) FROM trip_changes GROUP BY batch_id"
+        ).fetchall()
+    )
+    got = {r.batch_id: r.approx_trips for r in log_jobs.approx_trips_per_batch(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    for b, n in exact.items():
+        assert abs(got[b] - n) <= 0.05 * n
+
+
+def test_file_stats_cover_every_row(spark, sf001, duck):
+    stats = log_jobs.change_log_file_stats(spark, sf001).collect()
+    total, lo, hi = duck.execute("SELECT count(*), min(seq), max(seq) FROM trip_changes").fetchone()
+    assert sum(r.rows for r in stats) == total
+    assert min(r.min_seq for r in stats) == lo and max(r.max_seq for r in stats) == hi
+    assert all(r.bytes > 0 for r in stats)

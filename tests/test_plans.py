@@ -13,7 +13,7 @@ def _plan(df) -> str:
     return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-LAZY = sorted(n for n in JOBS if n not in {"quarantined", "silver", "change_log", "gated_full_history"})
+LAZY = sorted(n for n in JOBS if n not in {"quarantined", "silver", "change_log", "gated_full_history", "legacy_rows"})
 
 
 @pytest.mark.parametrize("name", LAZY)
