@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, packing, token_counts, toxicity
+from tidemark.llm import language, neighbours, packing, pieces, quality_rules, token_counts, toxicity, url_rules
 from tidemark.llm.samples import fold
 from tidemark.sources.tables import read_table
 
@@ -48,3 +48,46 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.tokenized_pieces(docs, tokenizer_file("word_bpe_49k.json"), size=2048, end_id=0)
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(checked, size=2048)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document's words, and whether fixed and learned rules keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    judged = quality_rules.judge(docs, labels)
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+    )
+
+
+# Which sites to crawl: the longest rule that fits decides.
+SITE_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the site rules allow each page's url."""
+    pages = read_table(spark, data_dir, "pages")
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, action string")
+    return url_rules.judge_urls(pages, rules)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word pieces of every document with a tenth of all merges dropped, and whether they
+    decode to its very text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = pieces.decode(pieces.encode(docs, model, dropout=0.1, seed=1), model)
+    same = F.col("decoded").eqNullSafe(F.col("text"))
+    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), same.alias("restored"), "ids")
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every vector whose id is divisible by 100, among all vectors."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)

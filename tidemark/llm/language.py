@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.merges import IntMap
 from tidemark.llm.piece_model import SPACE, piece_model, read_model
 from tidemark.llm.samples import labelled_sample
-from tidemark.llm.text_arrays import find_words, map_slices, mixed
+from tidemark.llm.text_arrays import Words, find_words, map_slices, mixed
 from tidemark.llm.word_memo import WordMemo
 
 UNKNOWN_LANGUAGE = "und"
@@ -134,8 +134,8 @@ class Scorer:
     def _forget(self) -> None:
         self.known = np.zeros((0, self.chance.shape[1] + 1))
 
-    def _learn(self, words: list[bytes]) -> None:
-        texts = _letters(words)
+    def _learn(self, words: Words, places: np.ndarray) -> None:
+        texts = _letters(words.texts(places))
         sizes = np.array([[len(t)] for t in texts], float)
         self.known = np.concatenate([self.known, np.hstack([self.lattice.log_chance(texts, self.chance), sizes])])
 
@@ -168,8 +168,7 @@ def fit(sample: DataFrame, languages: list[str], proto: bytes, *, rounds: int =
             for k, name in enumerate(languages):
                 words = find_words(part["text"].filter(pc.equal(part["label"], name)), lower=True, apart=MARKS)
                 _, first, times = np.unique(words.hash, return_index=True, return_counts=True)
-                data = words.data.tobytes()
-                texts = _letters([data[words.start[i] : words.end[i]] for i in first.tolist()])
+                texts = _letters(words.texts(first))
                 usable = sorted((len(t), t, n) for t, n in zip(texts, times.tolist()) if 0 < len(t) <= 30)
                 total = np.zeros(size)
                 for a in range(0, len(usable), 4096):

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm.merges import Merges, Ragged
-from tidemark.llm.text_arrays import find_words, map_slices
+from tidemark.llm.text_arrays import Words, find_words, map_slices
 from tidemark.llm.word_memo import WordMemo
 from tidemark.sources.tables import Workspace, write_table
 
@@ -78,8 +78,8 @@ class WordEncoder:
     def _forget(self) -> None:
         self.ids = Ragged()
 
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
+    def _learn(self, words: Words, places: np.ndarray) -> None:
+        texts = [w.decode() for w in words.texts(places)]
         plain = np.array([self.merges is not None and t.isalpha() and "\u03a3" not in t for t in texts])
         lines = unicodedata.normalize("NFC", "\n".join([t for t, p in zip(texts, plain) if p])).lower() + "\n"
         data = np.frombuffer(lines.encode(), np.uint8)

@@ -63,6 +63,14 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, which does not depend on where the span lies."""
+    codes = (_LOWER_CODES if lower else _BYTE_CODES)[data]
+    codes *= _powers(len(data), _BASE)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes, dtype=np.uint64)])
+    return mixed((total[end] - total[start]) * _powers(len(data), pow(_BASE, -1, 2**64))[start])
+
+
 @dataclass
 class Words:
     """``first[d]`` to ``first[d + 1]`` are the words of text ``d``; word ``i`` spans the bytes
@@ -75,6 +83,11 @@ class Words:
     end: np.ndarray
     hash: np.ndarray
 
+    def texts(self, places: np.ndarray) -> list[bytes]:
+        """The words at the given places."""
+        data = self.data.tobytes()
+        return [data[a:b] for a, b in zip(self.start[places].tolist(), self.end[places].tolist())]
+
     @property
     def n_texts(self) -> int:
         return len(self.offsets) - 1
@@ -115,11 +128,7 @@ def find_words(texts: pa.Array, lower: bool = False, apart: bytes = b"") -> Word
     after = np.concatenate([inside[1:], [False]]) if n else inside
     start = np.flatnonzero(inside & (~before | edge[:-1]))
     end = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    codes = (_LOWER_CODES if lower else _BYTE_CODES)[data]
-    codes *= _powers(n, _BASE)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes, dtype=np.uint64)])
-    hashes = mixed((total[end] - total[start]) * _powers(n, pow(_BASE, -1, 2**64))[start])
-    return Words(data, offsets, np.searchsorted(start, offsets), start, end, hashes)
+    return Words(data, offsets, np.searchsorted(start, offsets), start, end, hash_spans(data, start, end, lower))
 
 
 def shingle_sets(words: Words, width: int = 5) -> Iterator[np.ndarray]:

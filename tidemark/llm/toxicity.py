@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.samples import PER_CLASS, labelled_sample
-from tidemark.llm.text_arrays import find_words, map_slices
+from tidemark.llm.text_arrays import Words, find_words, map_slices
 from tidemark.llm.word_memo import WordMemo
 
 MARKS = b".,;:!?#$%&*()|<>\"/"
@@ -60,8 +60,8 @@ class Windows:
     def _forget(self) -> None:
         self.saved = np.zeros(0, np.int64)
 
-    def _learn(self, words: list[bytes]) -> None:
-        windows = [b" " + w.lower() + b" " + TAIL for w in words]
+    def _learn(self, words: Words, places: np.ndarray) -> None:
+        windows = [b" " + w.lower() + b" " + TAIL for w in words.texts(places)]
         saved = [len(self.ordinary.compress(w)) - len(self.toxic.compress(w)) for w in windows]
         self.saved = np.concatenate([self.saved, np.array(saved, np.int64)])
 
@@ -85,8 +85,7 @@ def _texts_per_word(part: pa.RecordBatch) -> pa.RecordBatch:
     toxic = part["label"].to_numpy(zero_copy_only=False)[text] == 1
     pairs = np.unique(np.stack([words.hash, text.astype(np.uint64)]), axis=1, return_index=True)[1]
     _, first, which = np.unique(words.hash[pairs], return_index=True, return_inverse=True)
-    data = words.data.tobytes()
-    names = [data[words.start[i] : words.end[i]].lower() for i in pairs[first].tolist()]
+    names = [w.lower() for w in words.texts(pairs[first])]
     counts = [np.bincount(which, toxic[pairs] == y, len(first)).astype(np.int64) for y in (True, False)]
     return pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), *map(pa.array, counts)], ["word", "toxic", "other"])
 

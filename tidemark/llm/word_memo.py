@@ -13,12 +13,12 @@ from tidemark.llm.text_arrays import Words
 class WordMemo:
     """Numbers distinct words in the order they are first met, by their 64-bit hashes.
 
-    ``learn`` is called with the new words' bytes and must append what it computes for them to its
-    own storage, in that order. When ``most`` words are known, ``forget`` is called and numbering
+    ``learn`` is called with the words and the places of the new ones, and must append what it
+    computes for them to its own storage, in that order. When ``most`` words are known, ``forget`` is called and numbering
     starts anew, which bounds a process's memory whatever the text.
     """
 
-    def __init__(self, learn: Callable[[list[bytes]], None], forget: Callable[[], None], most: int = 1_000_000):
+    def __init__(self, learn: Callable[[Words, np.ndarray], None], forget: Callable[[], None], most: int = 1_000_000):
         self.learn, self.forget, self.most = learn, forget, most
         self._clear()
 
@@ -34,9 +34,7 @@ class WordMemo:
         missing = np.flatnonzero(numbers < 0)
         if len(missing):
             hashes, first = np.unique(words.hash[missing], return_index=True)
-            data = words.data.tobytes()
-            spans = zip(words.start[missing[first]].tolist(), words.end[missing[first]].tolist())
-            self.learn([data[a:b] for a, b in spans])
+            self.learn(words, missing[first])
             self.known.add(hashes, np.arange(self.known.size, self.known.size + len(hashes)))
             numbers[missing] = self.known.find(words.hash[missing])
         return numbers
