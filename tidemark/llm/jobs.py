@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, neighbours, packing, pieces, quality_rules, token_counts, toxicity, url_rules
+from tidemark.llm import language, neighbours, packing, pieces, quality_rules, similar_texts, token_counts, toxicity, url_rules
 from tidemark.llm.samples import fold
 from tidemark.sources.tables import read_table
 
@@ -91,3 +91,8 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest vectors of every vector whose id is divisible by 100, among all vectors."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate documents that each document is in."""
+    return similar_texts.similar_texts(read_table(spark, data_dir, "documents"))
