@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, neighbours, packing, pieces, quality_rules, similar_texts, token_counts, toxicity, url_rules
+from tidemark.llm import language, neighbours, packing, passages, pieces, quality_rules, similar_texts, token_counts, toxicity, url_rules
 from tidemark.llm.samples import fold
 from tidemark.sources.tables import read_table
 
@@ -96,3 +96,8 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicate documents that each document is in."""
     return similar_texts.similar_texts(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier one."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))

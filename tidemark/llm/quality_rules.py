@@ -157,7 +157,8 @@ def _grown(values: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
         beyond = values[found.feature][inside]
         beyond = beyond[beyond > found.threshold]
         found = replace(found, threshold=float((found.threshold + beyond.min(initial=np.inf)) / 2) if len(beyond) else found.threshold)
-        rule, inside = (*rule, found), inside & found.holds(values)
+        kept = (c for c in rule if (c.feature, c.above) != (found.feature, found.above))
+        rule, inside = (*kept, found), inside & found.holds(values)
     return rule
 
 
