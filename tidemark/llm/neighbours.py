@@ -78,7 +78,8 @@ def nearest(
     result = f"query_id {id_type}, id {id_type}, score double"
     picked = base.orderBy(F.xxhash64("vector"), "id").limit(pivots).collect()
     size = len(picked[0]["vector"]) if picked else 0
-    chosen = np.array([r["vector"] for r in picked if len(r["vector"]) == size]).reshape(-1, size)
+    same_size = [r["vector"] for r in picked if len(r["vector"]) == size]
+    chosen = np.array(same_size, np.float64).reshape(len(same_size), size)
 
     def posted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
