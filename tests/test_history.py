@@ -223,13 +223,11 @@ def test_history_from_snapshots_closes_at_gaps(spark):
     assert out[("y", at(1709251200))] == at(1714521600)
 
 
-def test_checkpointed_build_gives_the_same_history(spark, monkeypatch):
-    from tidemark.sources import tables
-
-    ev = _events(spark, TRACE).drop("batch_id")
-    plain = as_tuples(H.build_versions(ev).select(*COLS))
-    monkeypatch.setattr(tables, "MATERIALIZE_MIN_BYTES", 0)
-    assert as_tuples(H.build_versions(ev).select(*COLS)) == plain
+def test_versions_are_built_in_one_plan_without_checkpoints(spark):
+    versions = H.build_versions(_events(spark, TRACE).drop("batch_id"))
+    plan = versions._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan or "Join" in plan
+    assert "checkpoint" not in plan.lower() and "InMemoryRelation" not in plan
 
 
 def test_refresh_from_predecessor_equals_full_rebuild(spark):

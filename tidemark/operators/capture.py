@@ -23,9 +23,6 @@ from tidemark.spec import TRIPS, HistorySpec
 # Rule columns that are match conditions; NULL in a rule matches any value.
 RULE_CONDITIONS = ("pickup_zip", "dropoff_zip")
 
-# Above this many usable rules the rule table is joined without a broadcast.
-MAX_BROADCAST_RULES = 100_000
-
 
 def normalized_field() -> Column:
     """A rule's target column: ``field`` trimmed of surrounding spaces and lower-cased."""
@@ -55,7 +52,7 @@ def rule_matches(rows: DataFrame, rules: DataFrame, row_text: dict[str, Column],
 
     ``row_text`` maps each condition column to the row's value as text. A row is expanded into
     its ``2^k`` wildcard patterns and equi-joined with the rules, so matching never needs a
-    cross join. The rule table is broadcast only when its row count is checked to be small.
+    cross join. Adaptive execution broadcasts the rules while they are small.
     Output: the row columns plus ``rule_id, priority, field_norm, delta, rule_ts_ms``. With
     ``how="left"`` a row without any match is kept once, with NULL rule columns.
     """
@@ -70,8 +67,6 @@ def rule_matches(rows: DataFrame, rules: DataFrame, row_text: dict[str, Column],
         F.col("ts_ms").alias("rule_ts_ms"),
         *[x for c in RULE_CONDITIONS for x in (F.col(c).isNull().alias(f"__any_{c}"), F.coalesce(F.col(c), F.lit("")).alias(f"__val_{c}"))],
     )
-    if keyed.limit(MAX_BROADCAST_RULES + 1).count() <= MAX_BROADCAST_RULES:
-        keyed = F.broadcast(keyed)
     on = [x for c in RULE_CONDITIONS for x in (f"__any_{c}", f"__val_{c}")]
     if how == "inner":
         return probes.join(keyed, on, "inner").drop(*on)

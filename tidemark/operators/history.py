@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.compare import differs, same
 from tidemark.functions.time import DAY_MS, from_ms
 from tidemark.operators.ordered import time_bucket, with_neighbours
-from tidemark.sources.tables import cut_lineage_if_large
 from tidemark.spec import TRIPS, HistorySpec
 
 _T = "__t_"  # prefix of tracked fields lifted to top level
@@ -57,10 +56,8 @@ def build_versions(
     the next change reopens one.
 
     The rows are shuffled once, on (key, day of event time), so a key with a huge number of
-    events is spread over many tasks (see ``ordered.with_neighbours``). When the input is large,
-    the collapsed events and the version boundaries are checkpointed with that partitioning, so
-    each neighbour pass reads them once instead of recomputing and reshuffling them for its
-    summary side.
+    events is spread over many tasks (see ``ordered.with_neighbours``); both neighbour passes
+    reuse that exchange.
     """
     key = spec.key
     if "rank" not in events.columns:
@@ -72,7 +69,7 @@ def build_versions(
         .agg(F.max(F.struct("seq", "op", "img")).alias("x"))
         .select(key, "__b", "ts_ms", "rank", "x.seq", "x.op", "x.img")
     )
-    lifted = cut_lineage_if_large(_lift_tracked(collapsed, spec))
+    lifted = _lift_tracked(collapsed, spec)
     tracked = [_T + c for c in spec.tracked]
     order = ["ts_ms", "rank", "seq"]
     with_prev = with_neighbours(lifted, [key], order, [*tracked, "op"], "__b", prev="__prev")
@@ -84,7 +81,7 @@ def build_versions(
         boundary = opens | (is_delete & prev_open)
     else:
         boundary = F.col("__prev").isNull() | differs(tracked, prev_t)
-    marks = cut_lineage_if_large(with_prev.where(boundary).drop("__prev", *tracked))
+    marks = with_prev.where(boundary).drop("__prev", *tracked)
     with_next = with_neighbours(marks, [key], order, ["ts_ms"], "__b", next="__next")
     versions = with_next.where(~is_delete) if deletes else with_next
     valid_to = from_ms(F.col("__next").getField("ts_ms"))

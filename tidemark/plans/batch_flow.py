@@ -36,7 +36,7 @@ from tidemark.plans import tables
 from tidemark.plans.log_jobs import keyed_trips
 from tidemark.plans.quality_jobs import batch_checks
 from tidemark.sources import changelog
-from tidemark.sources.tables import Workspace, write_parquet
+from tidemark.sources.tables import Workspace, replace_partition, write_parquet
 from tidemark.spec import TRIPS, HistorySpec
 
 COLS = list(TRIPS.history_columns)
@@ -114,18 +114,21 @@ class BatchFlow:
         changelog.land(feed.where(F.col("batch_id") == F.lit(b)), ws.table("bronze"), b)
         landed = self._read("bronze", self.bronze_type).where(F.col("batch_id") == F.lit(b))
         if self.quarantine:
-            write_parquet(normalize.quarantine(landed), ws.table("quarantine"), mode="overwrite", partition_by=("batch_id",), dynamic=True)
-        write_parquet(normalize.flatten(landed), ws.table("silver"), mode="overwrite", partition_by=("batch_id",), dynamic=True)
+            replace_partition(normalize.quarantine(landed), ws.table("quarantine"), "batch_id", b)
+        replace_partition(normalize.flatten(landed), ws.table("silver"), "batch_id", b)
         silver_all = self._read("silver", self.silver_type)
         silver_b = silver_all.where(F.col("batch_id") == F.lit(b))
 
         # Each trip's candidate is its newest change over batches 1..b; only trips whose
         # candidate moved in this batch can change the history.
         newest = history.latest_per_key(silver_changes(silver_b, spec))
-        if b == 1:
+        if not self._rows:
+            self.last_published()
+        before = max((p for p in self._rows if p < b), default=0)
+        if not before:
             moved, candidates = newest, newest
         else:
-            previous = self._read(f"candidates/b={b - 1}", self.candidate_type)
+            previous = self._read(f"candidates/b={before}", self.candidate_type)
             moved = newest.join(previous.select(spec.key, F.struct("ts_ms", "seq").alias("__p")), spec.key, "left").where(
                 F.col("__p").isNull() | (F.struct("ts_ms", "seq") > F.col("__p"))
             ).drop("__p")
@@ -133,13 +136,13 @@ class BatchFlow:
         write_parquet(candidates, ws.table(f"candidates/b={b}"), mode="overwrite")
 
         # Closed versions are appended under this batch; the open ones replace the previous set.
-        current = self.history(b - 1).where(F.col("is_current")) if b > 1 else empty_history(spark, spec)
+        current = self.history(before).where(F.col("is_current")) if before else empty_history(spark, spec)
         merged = history.merge_latest(current, moved, spec)
         out = merged.select(*COLS, F.when(F.col("is_current"), F.lit("current")).otherwise(F.lit("closed")).alias("kind"))
         write_parquet(out, ws.table(f"history/b={b}"), mode="overwrite", partition_by=("kind",))
 
         hist = self.history(b)
-        checks = batch_checks(landed, silver_all, hist, real_changes=False, previous_rows=self.published_rows(b - 1))
+        checks = batch_checks(landed, silver_all, hist, real_changes=False, previous_rows=self.published_rows(before))
         report = quality.gate(checks)
         rows = next(o for c, _, o in report if c == "growth")
         write_parquet(spark.createDataFrame([(rows,)], "rows long"), ws.table(f"published/b={b}"), mode="overwrite")
@@ -160,7 +163,7 @@ def batch_flow(spark: SparkSession, data_dir: str, workspace: Workspace | None =
     ws = workspace or Workspace(spark, "flow")
     if not ws.exists("fact_trips"):
         write_parquet(keyed_trips(spark, data_dir), ws.table("fact_trips"))
-    feed = tables.change_log(spark, data_dir)
+    feed = tables.change_feed(spark, data_dir)
     flow = BatchFlow(spark, ws)
     return flow.run(feed, changelog.batch_ids(feed)).select(*COLS)
 

@@ -104,13 +104,13 @@ def silver(spark: SparkSession, data_dir: str, workspace: Workspace | None = Non
 def land_all_batches(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Land every batch of the change feed into a partitioned change log and return the log.
 
-    Batches are landed in order and the newest one twice, as a replayed delivery would be;
+    All batches are landed in one pass and the newest one again, as a replayed delivery would be;
     landing replaces a batch's partition, so the log holds each feed row exactly once per copy.
     """
     ws = workspace or Workspace(spark, "bronze")
-    feed = tables.change_log(spark, data_dir)
-    ids = changelog.batch_ids(feed)
-    for b in ids + ids[-1:]:
+    feed = tables.change_feed(spark, data_dir)
+    changelog.land_all(feed, ws.table("bronze"))
+    for b in changelog.batch_ids(feed)[-1:]:
         changelog.land(feed.where(F.col("batch_id") == F.lit(b)), ws.table("bronze"), b)
     return changelog.read_log(spark, ws.table("bronze"))
 

@@ -40,6 +40,10 @@ def batch_checks(
 
 def unit_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch quality checks on the live change log, silver and the legacy history."""
+    feed = tables.change_feed(spark, data_dir)
+    if quality.envelope_problems(feed):
+        # Without the expected images nothing else can be checked.
+        return quality.report([quality.envelope_check(feed)])
     log = tables.change_log(spark, data_dir)
     return batch_checks(log, flatten(log), tables.legacy_history(spark, data_dir))
 

@@ -22,7 +22,12 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform(read_table(spark, data_dir, "trip_changes"), TRIPS.envelope_type)
+    return conform(change_feed(spark, data_dir), TRIPS.envelope_type)
+
+
+def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log with the schema it arrives with, for jobs that check it."""
+    return read_table(spark, data_dir, "trip_changes")
 
 
 def legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +42,6 @@ def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corrections")
 
 
-def snapshot_dates(snaps: DataFrame, limit: int = 100_000) -> list[_dt.date]:
-    """The distinct extract dates: one small aggregate, bounded by the number of extracts."""
-    rows = snaps.select("snapshot_date").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} extract dates")
-    return sorted(r[0] for r in rows if r[0] is not None)
+def snapshot_dates(snaps: DataFrame) -> list[_dt.date]:
+    """The distinct extract dates, in order: one row per extract."""
+    return sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect() if r[0] is not None)

@@ -1,8 +1,8 @@
 """Landing batches into the change log (bronze).
 
-The log is a Parquet table partitioned by ``batch_id``. Landing writes one batch with dynamic
-partition overwrite, so landing a batch again replaces exactly its partition and the log does
-not depend on how often or in which order batches arrive. A batch whose envelope does not have
+The log is a Parquet table partitioned by ``batch_id``. Landing a batch writes its partition anew,
+so landing it again replaces exactly its rows, also when none are left, and the log does not depend
+on how often or in which order batches arrive. A batch whose envelope does not have
 the expected fields is refused before anything is written.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.quality import envelope_problems
-from tidemark.sources.tables import conform, write_parquet
+from tidemark.sources.tables import conform, replace_partition, write_parquet
 from tidemark.spec import TRIPS, HistorySpec
 
 
@@ -31,6 +31,13 @@ def land(batch: DataFrame, log_path: str, batch_id: int, spec: HistorySpec = TRI
     """Validate one batch and write it as the log's ``batch_id`` partition, replacing it."""
     validate(batch, spec)
     rows = conform(batch, spec.envelope_type).where(F.col("batch_id") == F.lit(batch_id))
+    replace_partition(rows, log_path, "batch_id", batch_id)
+
+
+def land_all(feed: DataFrame, log_path: str, spec: HistorySpec = TRIPS) -> None:
+    """Validate a feed and land all its batches in one pass, replacing those already in the log."""
+    validate(feed, spec)
+    rows = conform(feed, spec.envelope_type).where(F.col("batch_id").isNotNull())
     write_parquet(rows, log_path, mode="overwrite", partition_by=("batch_id",), dynamic=True)
 
 
@@ -39,9 +46,6 @@ def read_log(spark: SparkSession, log_path: str, spec: HistorySpec = TRIPS) -> D
     return conform(spark.read.parquet(log_path), spec.envelope_type)
 
 
-def batch_ids(feed: DataFrame, limit: int = 1_000_000) -> list[int]:
-    """The distinct batch numbers of a feed, in order (a small aggregate)."""
-    rows = feed.select("batch_id").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} batches")
-    return sorted(r[0] for r in rows if r[0] is not None)
+def batch_ids(feed: DataFrame) -> list[int]:
+    """The distinct batch numbers of a feed, in order: one row per landing."""
+    return sorted(r[0] for r in feed.select("batch_id").distinct().collect() if r[0] is not None)

@@ -12,7 +12,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -22,8 +23,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Columns of ``df`` selected and cast by name into ``schema``'s order and types."""
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Columns of ``df`` selected and cast by name into ``schema``'s order and types.
+
+    Fields of structs are matched by name too, whatever their order; a missing one is an error.
+    """
+    return df.select(*[_by_name(df[f.name], df.schema[f.name].dataType, f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _by_name(value: Column, given: T.DataType, wanted: T.DataType) -> Column:
+    if not isinstance(wanted, T.StructType) or given.fieldNames() == wanted.fieldNames():
+        return value.cast(wanted)
+    fields = [_by_name(value[f.name], given[f.name].dataType, f.dataType).alias(f.name) for f in wanted.fields]
+    return F.when(value.isNotNull(), F.struct(*fields))
 
 
 def work_root(spark: SparkSession) -> str:
@@ -66,34 +77,6 @@ class Workspace:
         return self.spark.read.parquet(self.table(name))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and continue from the stored rows.
-
-    A reliable checkpoint keeps the rows' partitioning, so later windows and aggregations on the
-    same keys need no new shuffle, and a plan that reads the rows more than once (a self-join)
-    reads the stored rows instead of recomputing and reshuffling them.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
-    return df.checkpoint(eager=True)
-
-
-# Below this estimated size, recomputing a small input is cheaper than storing it.
-MATERIALIZE_MIN_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (from file sizes; no job is run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def cut_lineage_if_large(df: DataFrame, min_bytes: int | None = None) -> DataFrame:
-    """``cut_lineage`` when the estimated size is at least ``min_bytes``, else ``df`` itself."""
-    limit = MATERIALIZE_MIN_BYTES if min_bytes is None else min_bytes
-    return cut_lineage(df) if estimated_bytes(df) >= limit else df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
@@ -144,6 +127,11 @@ def write_parquet(
         w.parquet(path)
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: int) -> None:
+    """Write ``df`` as the whole of one partition, also when it has no rows."""
+    write_parquet(df.drop(column), f"{path}/{column}={value}", mode="overwrite")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new path and return the table read back, which cuts the lineage."""
     write_parquet(df, path)

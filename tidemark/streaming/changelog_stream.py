@@ -29,12 +29,9 @@ from tidemark.sources.tables import conform, path_exists, write_parquet
 from tidemark.spec import TRIPS, HistorySpec
 
 
-def _small_values(df: DataFrame, col: str, limit: int = 100_000) -> list:
+def _small_values(df: DataFrame, col: str) -> list:
     """Distinct values of a low-cardinality column (landing batches, hash buckets)."""
-    rows = df.select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct {col} values in one micro-batch")
-    return [r[0] for r in rows]
+    return [r[0] for r in df.select(col).distinct().collect()]
 
 
 def _in(col: str, values: Sequence) -> F.Column:
