@@ -21,11 +21,12 @@ def components(links: DataFrame) -> DataFrame:
     roots = write_table(near.groupBy("node").agg(F.min("near").alias("root")), work.table("0"))
     for turn in range(1, 200):
         named = roots.select(F.col("node").alias("near"), "root")
-        hooked = near.join(named, "near").groupBy("node").agg(F.min("root").alias("root"))
+        was = F.max(F.when(F.col("near") == F.col("node"), F.col("root"))).alias("was")
+        hooked = near.join(named, "near").groupBy("node").agg(F.min("root").alias("root"), was)
         jump = roots.select(F.col("node").alias("root"), F.col("root").alias("next"))
-        now = write_table(hooked.join(jump, "root").select("node", F.least("root", "next").alias("root")), work.table(str(turn)))
-        moved = now.join(roots.withColumnRenamed("root", "was"), "node").where("root <> was")
-        if moved.isEmpty():
-            return now
+        now = hooked.join(jump, "root").select("node", F.least("root", "next").alias("root"), "was")
+        now = write_table(now, work.table(str(turn)))
+        if now.where("root <> was").isEmpty():
+            return now.select("node", "root")
         roots = now
     raise RuntimeError("components did not settle")

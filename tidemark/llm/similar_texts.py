@@ -6,9 +6,9 @@ ordered by hash, except that widespread ones come last, most frequent at the end
 hold shingles that few texts have.
 
 Texts in a large set of near copies would make a link with each other one. Only the groups they
-form are asked for, so each text is first compared with one hub per shared shingle, for a few rounds
-with changing hubs. Then every pair that shares a prefix shingle and is still in different groups is
-compared, so no link that would join two groups is missed.
+form are asked for, so each text is first compared with one hub per shared shingle. Then every pair
+that shares a prefix shingle and is still in different groups is compared, so no link that would join
+two groups is missed.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ WIDTH, PERCENT = 5, 80
 # Widespread shingles put at the end of the order. The list is sent to all tasks (8 bytes each); it
 # steers the work only, and any list gives the same result.
 WIDESPREAD = 1 << 20
-HUB_ROUNDS = 3
+HUB_ROUNDS = 1
 # Shingles counted together before those seen once are dropped.
 COUNTED = 4 << 20
 
@@ -122,6 +122,17 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after more links: only the groups that the links join are worked on."""
+    for end in "ab":
+        known = roots.select(F.col("node").alias(end), "root")
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    merged = components(links)
+    moved = merged.select(F.col("node").alias("root"), F.col("root").alias("next"))
+    old = roots.join(moved, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+    return old.unionByName(merged.join(roots.select("node"), "node", "left_anti"))
+
+
 def similar_texts(
     docs: DataFrame, *, width: int = WIDTH, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -162,20 +173,23 @@ def similar_texts(
     sets = made.where("set_key = found").select("set_key", "shingles").dropDuplicates(["set_key"])
     sets = write_table(sets, work.table("sets"))
 
-    links = None
+    roots = None
     for turn in range(HUB_ROUNDS + 1):
         if turn < HUB_ROUNDS:
             first = F.min(F.struct(F.xxhash64(F.lit(turn), "set_key").alias("h"), "set_key", "n", "root"))
             hub = posts.groupBy("shingle").agg(first.alias("hub"))
             near = posts.join(hub, "shingle").select("set_key", "n", "root", F.col("hub.set_key").alias("other"), F.col("hub.n").alias("m"), F.col("hub.root").alias("other_root"))
         else:
-            other = posts.select("shingle", F.col("set_key").alias("other"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-            near = posts.join(other, "shingle").where("set_key < other")
+            # Sets of a shingle's largest group are met from the other side, never with each other.
+            sizes = posts.groupBy("shingle", "root").count()
+            largest = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
+            others = posts.join(largest, "shingle").where("root <> largest")
+            others = others.select("shingle", F.col("set_key").alias("other"), F.col("n").alias("m"), F.col("root").alias("other_root"))
+            near = posts.join(others, "shingle")
         near = near.where((F.col("root") != F.col("other_root")) & _alike(F.col("n"), F.col("m"), percent))
         pairs = near.select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).distinct()
-        found = write_table(_similar(pairs, sets, percent), work.table(f"links{turn}"))
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
+        links = write_table(_similar(pairs, sets, percent), work.table(f"links{turn}"))
+        roots = components(links) if roots is None else _joined(roots, links)
         if turn < HUB_ROUNDS:
             named = posts.drop("root").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
             named = write_table(named.withColumn("root", F.coalesce("root", "set_key")), work.table(f"named{turn}"))
