@@ -6,7 +6,8 @@ ordered by hash, except that widespread ones come last, most frequent at the end
 hold shingles that few texts have.
 
 Texts in a large set of near copies would make a link with each other one. Only the groups they
-form are asked for, so each text is first compared with one hub per shared shingle. Then every pair
+form are asked for, so each text is first compared with one hub per shared shingle, for a few rounds with
+changing hubs. Then every pair
 that shares a prefix shingle and is still in different groups is compared, so no link that would join
 two groups is missed.
 """
@@ -28,7 +29,7 @@ WIDTH, PERCENT = 5, 80
 # Widespread shingles put at the end of the order. The list is sent to all tasks (8 bytes each); it
 # steers the work only, and any list gives the same result.
 WIDESPREAD = 1 << 20
-HUB_ROUNDS = 1
+HUB_ROUNDS = 3
 # Shingles counted together before those seen once are dropped.
 COUNTED = 4 << 20
 
@@ -99,9 +100,11 @@ def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.mapInArrow(map_slices(step, "text"), schema)
 
 
-def _alike(n: Column, m: Column, percent: int) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
+def _alike(percent: int) -> Column:
+    """Whether sets of sizes ``n`` and ``m`` can be similar enough if the shingle at place ``at`` of
+    one and ``other_at`` of the other is their first common one: at most what follows is common."""
+    most = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("other_at"))
+    return (100 + percent) * most >= percent * (F.col("n") + F.col("m"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -151,11 +154,11 @@ def similar_texts(
     full = all_sets.where("n > 0")
 
     # Shingles that more than one group has in its prefix, and the sets posted under them.
-    posted = full.select(F.explode("prefix").alias("shingle"), "group_key")
+    posted = full.select("group_key", F.posexplode("prefix").alias("at", "shingle"))
     shared = posted.groupBy("shingle").count().where("count > 1").select("shingle")
     groups = posted.join(shared, "shingle").distinct()
     members = full.select("group_key", "set_key", "n").distinct()
-    posts = write_table(groups.join(members, "group_key").select("shingle", "set_key", "n"), work.table("posts"))
+    posts = write_table(groups.join(members, "group_key").select("shingle", "at", "set_key", "n"), work.table("posts"))
     several = posts.groupBy("shingle").agg(F.min("set_key").alias("x"), F.max("set_key").alias("y")).where("x <> y").select("shingle")
     posts = write_table(posts.join(several, "shingle").withColumn("root", F.col("set_key")), work.table("shared"))
 
@@ -176,17 +179,20 @@ def similar_texts(
     roots = None
     for turn in range(HUB_ROUNDS + 1):
         if turn < HUB_ROUNDS:
-            first = F.min(F.struct(F.xxhash64(F.lit(turn), "set_key").alias("h"), "set_key", "n", "root"))
+            first = F.min(F.struct(F.xxhash64(F.lit(turn), "set_key").alias("h"), "set_key", "n", "root", "at"))
             hub = posts.groupBy("shingle").agg(first.alias("hub"))
-            near = posts.join(hub, "shingle").select("set_key", "n", "root", F.col("hub.set_key").alias("other"), F.col("hub.n").alias("m"), F.col("hub.root").alias("other_root"))
+            others = hub.select("shingle", "hub.*")
         else:
             # Sets of a shingle's largest group are met from the other side, never with each other.
             sizes = posts.groupBy("shingle", "root").count()
             largest = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
             others = posts.join(largest, "shingle").where("root <> largest")
-            others = others.select("shingle", F.col("set_key").alias("other"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-            near = posts.join(others, "shingle")
-        near = near.where((F.col("root") != F.col("other_root")) & _alike(F.col("n"), F.col("m"), percent))
+        others = others.select(
+            "shingle", F.col("set_key").alias("other"), F.col("n").alias("m"), F.col("root").alias("other_root"), F.col("at").alias("other_at")
+        )
+        # A hub is met at any common shingle, since each meeting is a chance to join the group early.
+        alike = 100 * F.least("n", "m") >= percent * F.greatest("n", "m") if turn < HUB_ROUNDS else _alike(percent)
+        near = posts.join(others, "shingle").where((F.col("root") != F.col("other_root")) & alike)
         pairs = near.select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).distinct()
         links = write_table(_similar(pairs, sets, percent), work.table(f"links{turn}"))
         roots = components(links) if roots is None else _joined(roots, links)
