@@ -9,7 +9,8 @@ Texts in a large set of near copies would make a link with each other one. Only
 form are asked for, so each text is first compared with one hub per shared shingle, for a few rounds with
 changing hubs. Then every pair
 that shares a prefix shingle and is still in different groups is compared, so no link that would join
-two groups is missed.
+two groups is missed. A bitmap of each set rules out most pairs that are too different before their
+sets are read.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ WIDTH, PERCENT = 5, 80
 # steers the work only, and any list gives the same result.
 WIDESPREAD = 1 << 20
 HUB_ROUNDS = 3
+# Bits of a set's bitmap, a multiple of 64.
+BITS = 256
 # Shingles counted together before those seen once are dropped.
 COUNTED = 4 << 20
 
@@ -44,6 +47,13 @@ def _key(shingles: np.ndarray) -> np.uint64:
     return mixed(np.array([mixed(shingles + place * np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0]
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of shingles fall on it, as 64-bit words. A shingle that
+    only one of two sets has changes one bit, so bitmaps differ in no more bits than the sets in shingles."""
+    odd = np.bincount((shingles % np.uint64(BITS)).astype(np.int64), minlength=BITS) % 2
+    return np.packbits(odd.astype(bool)).view(np.uint64)
+
+
 def widespread_shingles(texts: DataFrame, width: int, most: int = WIDESPREAD) -> np.ndarray:
     """The shingles that the most texts have, rarest first. All texts are counted, in blocks; a
     shingle that only one text of a block has is not counted there."""
@@ -70,14 +80,14 @@ def widespread_shingles(texts: DataFrame, width: int, most: int = WIDESPREAD) ->
 
 
 def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``id``, ``n``, ``set_key``, ``group_key`` and ``prefix`` of each text."""
+    """``id``, ``n``, ``set_key``, ``group_key``, ``bits`` and ``prefix`` of each text."""
     late = widespread_shingles(texts, width)
     order = np.argsort(late)
     shared = texts.sparkSession.sparkContext.broadcast((late[order], order.astype(np.int64)))
 
     def step(part: pa.RecordBatch) -> pa.RecordBatch:
         known, place = shared.value
-        sizes, keys, groups, prefixes = [], [], [], []
+        sizes, keys, groups, bits, prefixes = [], [], [], [], []
         for s in shingle_sets(find_words(part["text"], lower=True), width):
             size = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
             at = np.minimum(np.searchsorted(known, s), max(0, len(known) - 1))
@@ -89,14 +99,17 @@ def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
             sizes.append(len(s))
             keys.append(_key(s))
             groups.append(_key(np.append(first, np.uint64(len(s)))))
+            bits.append(_bitmap(s))
             prefixes.append(first)
         ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), _signed(np.concatenate(prefixes).astype(np.uint64)))
-        columns = [part["id"], pa.array(sizes, pa.int64()), _signed(np.array(keys, np.uint64)), _signed(np.array(groups, np.uint64)), lists]
-        return pa.RecordBatch.from_arrays(columns, ["id", "n", "set_key", "group_key", "prefix"])
+        words = np.arange(len(bits) + 1, dtype=np.int32) * (BITS // 64)
+        maps = pa.ListArray.from_arrays(pa.array(words), _signed(np.concatenate(bits)))
+        columns = [part["id"], pa.array(sizes, pa.int64()), _signed(np.array(keys, np.uint64)), _signed(np.array(groups, np.uint64)), maps, lists]
+        return pa.RecordBatch.from_arrays(columns, ["id", "n", "set_key", "group_key", "bits", "prefix"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, n long, set_key long, group_key long, prefix array<long>"
+    schema = f"id {kind}, n long, set_key long, group_key long, bits array<long>, prefix array<long>"
     return texts.mapInArrow(map_slices(step, "text"), schema)
 
 
@@ -107,6 +120,12 @@ def _alike(percent: int) -> Column:
     return (100 + percent) * most >= percent * (F.col("n") + F.col("m"))
 
 
+def _few_bits_differ(percent: int) -> Column:
+    """Whether sets with the bitmaps ``bits`` and ``other_bits`` can be similar enough."""
+    differ = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(BITS // 64))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of set keys whose sets are similar enough."""
     left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x"))
@@ -157,8 +176,8 @@ def similar_texts(
     posted = full.select("group_key", F.posexplode("prefix").alias("at", "shingle"))
     shared = posted.groupBy("shingle").count().where("count > 1").select("shingle")
     groups = posted.join(shared, "shingle").distinct()
-    members = full.select("group_key", "set_key", "n").distinct()
-    posts = write_table(groups.join(members, "group_key").select("shingle", "at", "set_key", "n"), work.table("posts"))
+    members = full.select("group_key", "set_key", "n", "bits").distinct()
+    posts = write_table(groups.join(members, "group_key").select("shingle", "at", "set_key", "n", "bits"), work.table("posts"))
     several = posts.groupBy("shingle").agg(F.min("set_key").alias("x"), F.max("set_key").alias("y")).where("x <> y").select("shingle")
     posts = write_table(posts.join(several, "shingle").withColumn("root", F.col("set_key")), work.table("shared"))
 
@@ -179,7 +198,7 @@ def similar_texts(
     roots = None
     for turn in range(HUB_ROUNDS + 1):
         if turn < HUB_ROUNDS:
-            first = F.min(F.struct(F.xxhash64(F.lit(turn), "set_key").alias("h"), "set_key", "n", "root", "at"))
+            first = F.min(F.struct(F.xxhash64(F.lit(turn), "set_key").alias("h"), "set_key", "n", "root", "at", "bits"))
             hub = posts.groupBy("shingle").agg(first.alias("hub"))
             others = hub.select("shingle", "hub.*")
         else:
@@ -187,12 +206,11 @@ def similar_texts(
             sizes = posts.groupBy("shingle", "root").count()
             largest = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
             others = posts.join(largest, "shingle").where("root <> largest")
-        others = others.select(
-            "shingle", F.col("set_key").alias("other"), F.col("n").alias("m"), F.col("root").alias("other_root"), F.col("at").alias("other_at")
-        )
+        names = {"set_key": "other", "n": "m", "root": "other_root", "at": "other_at", "bits": "other_bits"}
+        others = others.select("shingle", *[F.col(c).alias(name) for c, name in names.items()])
         # A hub is met at any common shingle, since each meeting is a chance to join the group early.
         alike = 100 * F.least("n", "m") >= percent * F.greatest("n", "m") if turn < HUB_ROUNDS else _alike(percent)
-        near = posts.join(others, "shingle").where((F.col("root") != F.col("other_root")) & alike)
+        near = posts.join(others, "shingle").where((F.col("root") != F.col("other_root")) & alike & _few_bits_differ(percent))
         pairs = near.select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).distinct()
         links = write_table(_similar(pairs, sets, percent), work.table(f"links{turn}"))
         roots = components(links) if roots is None else _joined(roots, links)
