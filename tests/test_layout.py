@@ -66,3 +66,14 @@ def test_file_stats_and_compaction(spark):
     assert sorted(map(tuple, out.select("seq", "ts_ms", "batch_id").collect())) == sorted(map(tuple, df.select("seq", "ts_ms", "batch_id").collect()))
     after = files.file_stats(spark, ws.table("compacted"), ["seq"]).count()
     assert after == 3 < before
+
+
+def test_compaction_keeps_planned_files_apart(spark):
+    ws = Workspace(spark, "split-test")
+    df = spark.range(40_000).select(F.when(F.col("id") % 4 > 0, 1).cast("int").alias("batch_id"), F.xxhash64("id").alias("seq"))
+    write_parquet(df.repartition(12), ws.table("log"), partition_by=("batch_id",))
+    target = 50_000
+    out = files.compact(spark, ws.table("log"), ws.table("compacted"), "batch_id", target_bytes=target)
+    assert out.exceptAll(df.select(*out.columns)).isEmpty() and out.count() == 40_000
+    sizes = [r.bytes for r in files.listing(spark, ws.table("compacted")).collect()]
+    assert 4 < len(sizes) <= 24 and max(sizes) < 1.2 * target

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from builders import at, event, history, image, log
 from tidemark.operators import quality
 from tidemark.operators.normalize import flatten
+from tidemark.plans.quality_jobs import publish_if_passed
+from tidemark.sources.tables import Workspace
 from tidemark.spec import TRIPS
 
 
@@ -65,6 +67,15 @@ def test_schema_and_real_change_checks(spark):
     assert sorted(r.seq for r in quality.no_op_updates(lg).collect()) == [1, 2]
 
 
+def test_history_is_published_only_when_no_check_failed(spark):
+    hist = _clean(spark)
+    for previous_rows, published in ((2, True), (3, False)):
+        ws = Workspace(spark, "publish-test")
+        report = publish_if_passed(quality.history_checks(hist, previous_rows=previous_rows), hist, ws)
+        assert _report(report)["growth"] == ("pass" if published else "fail", 2)
+        assert ws.exists("history") == published
+
+
 def test_gate_raises_on_failure(spark):
     with pytest.raises(quality.QualityGateError, match="growth"):
         quality.gate(quality.history_checks(history(spark, [image("k") + (at(100), None, True)])))

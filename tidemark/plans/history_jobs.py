@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import epoch_ms, instant
 from tidemark.operators import audit, history
 from tidemark.operators.capture import image_of
+from tidemark.operators.lifecycle import merge_closing_deleted
 from tidemark.operators.normalize import changes
 from tidemark.plans import tables
 from tidemark.sources.tables import Workspace, write_parquet
@@ -36,6 +37,11 @@ def full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.build_versions(log_changes(spark, data_dir).drop("batch_id")).select(*COLS)
 
 
+def meter_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meters' change log merged batch by batch; a delete closes the trip's current version."""
+    return merge_closing_deleted(changes(tables.meter_log(spark, data_dir), deletes=True))
+
+
 def full_history_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full history where a delete closes the trip's open version."""
     ev = changes(tables.change_log(spark, data_dir), deletes=True).drop("batch_id")

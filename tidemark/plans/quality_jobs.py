@@ -11,7 +11,7 @@ from tidemark.operators.normalize import flatten
 from tidemark.plans import tables
 from tidemark.operators.ordered import time_bucket, with_neighbours
 from tidemark.plans.history_jobs import full_history
-from tidemark.sources.tables import Workspace, write_parquet
+from tidemark.sources.tables import Workspace, write_parquet, write_table
 from tidemark.spec import TRIPS
 
 
@@ -38,14 +38,31 @@ def batch_checks(
     return quality.report(parts)
 
 
-def unit_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch quality checks on the live change log, silver and the legacy history."""
+def publish_if_passed(checks: DataFrame, hist: DataFrame, ws: Workspace) -> DataFrame:
+    """Write the report of ``checks`` and, only when none failed, ``hist`` as the table ``history``.
+
+    Returns the written report. A failed check leaves ``history`` as it was, so readers never see a
+    batch that did not pass.
+    """
+    report = write_table(quality.report([checks]), ws.table("staging/report"))
+    if report.where("status = 'fail'").isEmpty():
+        write_parquet(hist, ws.table("history"))
+    return report.select("check", "status", "observed")
+
+
+def unit_tests(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """The batch quality checks on the live change log, silver and the legacy history.
+
+    The history is published in the workspace only when no check failed.
+    """
+    ws = workspace or Workspace(spark, "checks")
     feed = tables.change_feed(spark, data_dir)
+    hist = tables.legacy_history(spark, data_dir)
     if quality.envelope_problems(feed):
         # Without the expected images nothing else can be checked.
-        return quality.report([quality.envelope_check(feed)])
+        return publish_if_passed(quality.envelope_check(feed), hist, ws)
     log = tables.change_log(spark, data_dir)
-    return batch_checks(log, flatten(log), tables.legacy_history(spark, data_dir))
+    return publish_if_passed(batch_checks(log, flatten(log), hist), hist, ws)
 
 
 def single_current_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +119,4 @@ def gated_full_history(spark: SparkSession, data_dir: str, workspace: Workspace
             checks.where(F.col("check") == "growth"),
         ]
     )
-    report_path = ws.table("staging/report")
-    write_parquet(out, report_path)
-    report = spark.read.parquet(report_path)
-    if all(r["status"] == "pass" for r in report.collect()):
-        write_parquet(hist, ws.table("history"))
-    return report.select("check", "status", "observed")
+    return publish_if_passed(out, hist, ws)

@@ -30,6 +30,11 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trip_changes")
 
 
+def meter_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log of the meters, a second source of trips."""
+    return conform(read_table(spark, data_dir, "meter_changes"), TRIPS.envelope_type)
+
+
 def legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(read_table(spark, data_dir, "trip_history"), TRIPS.history_type)
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.sources.tables import write_parquet
 
@@ -74,16 +75,15 @@ def compact(
         r[partition_col]: max(1, min(int(r["n_files"]), math.ceil(int(r["bytes"]) / target_bytes)))
         for r in files.collect()
     }
-    slots = F.lit(1)
-    offsets = F.lit(0)
-    offset = 0
-    for p, n in sorted(plan.items(), key=lambda kv: (kv[0] is None, kv[0])):
-        cond = F.col(partition_col).isNull() if p is None else F.col(partition_col) == F.lit(p)
-        slots = F.when(cond, F.lit(n)).otherwise(slots)
-        offsets = F.when(cond, F.lit(offset)).otherwise(offsets)
-        offset += n
-    cols = [c for c in data.columns]
-    slot = offsets + F.pmod(F.xxhash64(*cols), slots)
-    arranged = data.withColumn("__slot", slot).repartitionByRange(max(offset, 1), "__slot").drop("__slot")
+    rows, total = [], 0
+    for value, n in plan.items():
+        rows.append((value, total, n))
+        total += n
+    places = spark.createDataFrame(rows, T.StructType().add("__value", ptype).add("__first", T.IntegerType()).add("__files", T.IntegerType()))
+    cols = data.columns
+    spread = F.pmod(F.xxhash64(*[c for c in cols if c != partition_col]), F.col("__files")).cast("int")
+    placed = data.join(places, F.col(partition_col).eqNullSafe(F.col("__value")), "left")
+    # Each planned file is one task's partition, so no two of them merge.
+    arranged = placed.repartitionById(max(total, 1), F.coalesce(F.col("__first") + spread, F.lit(0))).select(*cols)
     write_parquet(arranged, out, partition_by=(partition_col,))
     return spark.read.parquet(out).select(*cols)
