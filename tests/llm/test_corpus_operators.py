@@ -98,6 +98,19 @@ def test_passages_of_fifty_words(spark, texts):
     assert passages.repeated_passages(docs.limit(0)).collect() == []
 
 
+def test_passages_of_which_an_earlier_text_has_parts(spark):
+    draw = random.Random(11)
+    rows = []
+    for _ in range(40):
+        shared = made_up_text(draw, 60)
+        halves = shared[:30] + made_up_text(draw, 30) + shared[30:]
+        for middle in (shared[8:53], halves, shared, shared):
+            rows.append((len(rows), " ".join(made_up_text(draw, 50) + middle + made_up_text(draw, 50))))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = {(r["first_id"], r["doc_id"]) for r in found if r["start"] <= 50 and r["start"] + r["n_words"] >= 110}
+    assert {(i + 2, i + 3) for i in range(0, len(rows), 4)} - whole == set()
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(600, 16)).astype(np.float32)
