@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm import jobs, packing, pieces, quality_rules, token_counts, url_rules
+from tidemark.llm.piece_model import piece_model, read_model
 from tidemark.llm.text_arrays import find_words
 
 ODD_TEXTS = [
@@ -74,6 +75,25 @@ def test_pieces_with_dropout_vary_and_decode_to_the_same_text(odd_docs, piece_fi
     assert restored.where(~F.col("decoded").eqNullSafe(F.col("text"))).count() == 0
 
 
+def test_each_occurrence_of_a_word_is_segmented_on_its_own(spark, piece_file):
+    docs = spark.createDataFrame([(i, "x" + " international" * 300) for i in range(2)], "doc_id long, text string")
+    first, second = (r["ids"] for r in pieces.encode(docs, piece_file, dropout=0.3, seed=1).orderBy("doc_id").collect())
+    assert first != second
+    model = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+    words = "".join(model.id_to_piece(i) + "|" for i in first).split("▁")
+    assert len(set(words[2:])) > 20
+
+
+def test_remembered_results_equal_merging_each_occurrence(piece_file, monkeypatch):
+    texts = pa.array([t or "" for t in ODD_TEXTS if t != "x" * 5000] + random_texts(60))
+    rows = np.arange(len(texts))
+    model = piece_model(read_model(piece_file))
+    found = pieces.Encoder(model, 0.2, 1).encode(texts, rows)
+    monkeypatch.setattr(pieces, "LONG_WORD", -1)
+    alone = pieces.Encoder(model, 0.2, 1).encode(texts, rows)
+    assert all(np.array_equal(a, b) for a, b in zip(found, alone))
+
+
 def test_word_ids_equal_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [t or "" for t in ODD_TEXTS] + random_texts(100)

@@ -1,8 +1,9 @@
 """Encodes texts into word pieces with merge dropout, and decodes them without loss.
 
 A merge tokenizer keeps an agenda of candidate merges and applies the best first. Here each
-candidate is skipped with a given probability, decided by a hash keyed with a seed, so texts get
-varied segmentations that are the same in every run with that seed. Characters outside the
+candidate is skipped with a given probability, decided by a hash of the seed, the row and the word's
+place in its text, so each occurrence of a word is segmented on its own, and alike in every run with
+that seed. What is remembered of a word is its result for a given set of skipped merges. Characters outside the
 vocabulary, and the character that marks spaces, are written as bytes, so decoding gives back the
 very text.
 """
@@ -16,14 +17,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.llm.merges import Merges, Ragged
+from tidemark.llm.merges import IntMap, Merges, Ragged, Skip
 from tidemark.llm.piece_model import SPACE, PieceModel, piece_model, read_model
 from tidemark.llm.text_arrays import Words, hash_spans, map_slices, mixed, raw_bytes
-from tidemark.llm.word_memo import WordMemo
 
-# A word can be segmented in up to this many ways per seed, in turn.
-VARIANTS = 4
+# Results remembered by a worker process before it starts anew.
+REMEMBERED = 500_000
+# Longer words (in bytes), and words whose skipped merges are not all found after so many looks, are
+# merged for their one occurrence. This saves time and never changes a result.
+LONG_WORD, LOOKS = 40, 4
 
 
 @dataclass
@@ -33,8 +37,8 @@ class SpacedWords(Words):
     opens: np.ndarray
 
 
-def spaced_words(texts: pa.Array, seed: int, variants: int) -> SpacedWords:
-    """The words of each text. Hashes also tell the seed, and which of the variants is in turn."""
+def spaced_words(texts: pa.Array) -> SpacedWords:
+    """The words of each text. Hashes also tell whether a word is the first of its text."""
     data, offsets = raw_bytes(texts)
     space = data == 32
     begins = np.zeros(len(data) + 1, bool)
@@ -42,11 +46,8 @@ def spaced_words(texts: pa.Array, seed: int, variants: int) -> SpacedWords:
     begins[offsets] = True
     start = np.flatnonzero(begins[:-1])
     end = np.append(start[1:], len(data))[: len(start)]
-    first = np.searchsorted(start, offsets)
     opens = np.isin(start, offsets)
-    turn = mixed((np.arange(len(start)) - np.repeat(first[:-1], np.diff(first))).astype(np.uint64)) % np.uint64(variants)
-    tag = (np.uint64(seed % 2**32) * np.uint64(variants) + turn) * np.uint64(2) + opens
-    return SpacedWords(data, offsets, first, start, end, mixed(hash_spans(data, start, end) ^ mixed(tag + np.uint64(1))), opens)
+    return SpacedWords(data, offsets, np.searchsorted(start, offsets), start, end, mixed(hash_spans(data, start, end) + opens), opens)
 
 
 class Encoder:
@@ -65,13 +66,14 @@ class Encoder:
                 self.symbol[ord(p)] = i
         self.symbol[32] = ids[SPACE]
         self.bytes = np.array(model.byte_ids)
-        self.memo = WordMemo(self._learn, self._forget)
         self._forget()
 
     def _forget(self) -> None:
-        self.ids = Ragged()
+        self.known, self.ids, self.candidates = IntMap(), Ragged(), Ragged()
 
-    def _learn(self, words: SpacedWords, places: np.ndarray) -> None:
+    def _merge(self, words: SpacedWords, places: np.ndarray, skips: Skip | None) -> np.ndarray:
+        """Merges the words at the given places and returns the numbers of the results. With
+        ``skips``, the candidate merges that were not skipped are kept too."""
         texts = [w.decode() for w in words.texts(places)]
         symbols = self.symbol[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)].astype(np.int64)
         sizes = np.array([len(t) for t in texts], np.int64)
@@ -90,19 +92,74 @@ class Encoder:
         starts = np.cumsum(sizes) - sizes
         symbols = np.insert(symbols, starts[opens], self.symbol[32])
         sizes = sizes + opens
-        keys, limit = words.hash[places], np.uint64(int(self.dropout * 2**63) * 2)
+        rows, met = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
 
         def skip(row: np.ndarray, end: np.ndarray, merge: np.ndarray) -> np.ndarray:
-            draw = mixed(keys[row] ^ (end.astype(np.uint64) << np.uint64(32)) ^ merge.astype(np.uint64))
-            return draw < limit
-
-        found = self.merges.apply(symbols, sizes, skip if self.dropout else None)
+            candidate = (end.astype(np.uint64) << np.uint64(32)) ^ merge.astype(np.uint64)
+            left_out = skips(places[row], candidate)
+            rows.append(row[~left_out])
+            met.append(candidate[~left_out])
+            return left_out
+
+        found = self.merges.apply(symbols, sizes, skip if skips else None)
+        numbers = len(self.ids.start) - 1 + np.arange(len(places))
         self.ids.extend(found.flat, np.diff(found.start))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in one array, and how many each text has."""
-        words = spaced_words(texts, self.seed, VARIANTS if self.dropout else 1)
-        numbers = self.memo.number(words)
+        row = np.concatenate(rows)
+        self.candidates.extend(np.concatenate(met).view(np.int64)[np.argsort(row, kind="stable")], np.bincount(row, minlength=len(places)))
+        return numbers
+
+    def _numbers(self, words: SpacedWords, draws: np.ndarray) -> np.ndarray:
+        """The number of each word's result when the merges are skipped that its draws tell."""
+        limit = np.uint64(int(self.dropout * 2**63) * 2)
+
+        def drawn(place: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+            return mixed(draws[place] ^ candidate) < limit
+
+        numbers, state = np.zeros(len(draws), np.int64), words.hash.copy()
+        long = (words.end - words.start > LONG_WORD) & bool(self.dropout)
+        open_, alone = np.flatnonzero(~long), np.flatnonzero(long)
+        skipped_at, skipped = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        for _ in range(LOOKS):
+            found = self.known.find(state[open_])
+            missing = open_[found < 0]
+            if len(missing):
+                keys, first = np.unique(state[missing], return_index=True)
+                chosen = np.zeros(len(draws), bool)
+                chosen[missing[first]] = True
+                own = chosen[skipped_at]
+                left_out = IntMap()
+                pairs = np.unique(mixed(skipped[own] ^ mixed(skipped_at[own].astype(np.uint64) + np.uint64(1))))
+                left_out.add(pairs, np.arange(len(pairs)))
+
+                def known_skips(place: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+                    return left_out.find(mixed(candidate ^ mixed(place.astype(np.uint64) + np.uint64(1)))) >= 0
+
+                self.known.add(keys, self._merge(words, missing[first], known_skips if self.dropout else None))
+                found = self.known.find(state[open_])
+            numbers[open_] = found
+            # Merges that this result made although the draws skip them.
+            place, candidate = np.repeat(open_, self.candidates.sizes(found)), self.candidates.joined(found).view(np.uint64)
+            more = drawn(place, candidate)
+            place, candidate = place[more], candidate[more]
+            np.add.at(state, place, mixed(candidate + np.uint64(1)))
+            skipped_at, skipped = np.concatenate([skipped_at, place]), np.concatenate([skipped, candidate])
+            open_ = np.unique(place)
+            if not len(open_):
+                break
+        alone = np.concatenate([alone, open_])
+        if len(alone):
+            numbers[alone] = self._merge(words, alone, drawn)
+        return numbers
+
+    def encode(self, texts: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in one array, and how many each text has. ``rows`` has a hash of
+        each text's row."""
+        if len(self.ids.start) > REMEMBERED:
+            self._forget()
+        words = spaced_words(texts)
+        place = np.arange(len(words.hash)) - np.repeat(words.first[:-1], words.counts)
+        keys = mixed(rows.view(np.uint64) ^ mixed(np.array([self.seed % 2**64], np.uint64) + np.uint64(1)))
+        numbers = self._numbers(words, mixed(np.repeat(keys, words.counts) + place.astype(np.uint64)))
         ends = np.concatenate([[0], np.cumsum(self.ids.sizes(numbers))])[words.first]
         return self.ids.joined(numbers), np.diff(ends)
 
@@ -122,11 +179,19 @@ def _piece_bytes(proto: bytes) -> Ragged:
 
 
 def encode(
-    docs: DataFrame, model_path: str, *, dropout: float = 0.1, seed: int = 0, text_col: str = "text", ids_col: str = "ids"
+    docs: DataFrame,
+    model_path: str,
+    *,
+    dropout: float = 0.1,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    ids_col: str = "ids",
 ) -> DataFrame:
     """``docs`` with the ids of its texts in ``ids_col`` (an array, which replaces a column of that name).
 
-    Each candidate merge is skipped with probability ``dropout``; with 0 the ids are those of the
+    Each candidate merge is skipped with probability ``dropout``, for each occurrence of a word on its
+    own; only rows with equal id and text are segmented alike. With 0 the ids are those of the
     SentencePiece library, except for texts that hold the space mark itself. An empty text has no
     ids and a null text has null.
     """
@@ -135,12 +200,14 @@ def encode(
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
 
     def step(part: pa.RecordBatch) -> pa.RecordBatch:
-        ids, counts = _encoder(proto.value, dropout, seed).encode(part[text_col])
+        *columns, keys = part.columns
+        ids, counts = _encoder(proto.value, dropout, seed).encode(part[text_col], keys.to_numpy())
         ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)), mask=part[text_col].is_null())
-        return pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, ids_col])
+        return pa.RecordBatch.from_arrays([*columns, lists], [*part.schema.names[:-1], ids_col])
 
-    return rows.mapInArrow(map_slices(step, text_col), f"{fields}, `{ids_col}` array<int>")
+    keyed = rows.select("*", F.xxhash64(id_col, text_col).alias("row_hash"))
+    return keyed.mapInArrow(map_slices(step, text_col), f"{fields}, `{ids_col}` array<int>")
 
 
 def decode(encoded: DataFrame, model_path: str, *, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
