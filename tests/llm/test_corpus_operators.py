@@ -133,6 +133,17 @@ def test_nearest_vectors(spark):
     assert [i for i, _ in found[50]][:2] == [51, 52]
 
 
+def test_smallest_ids_of_many_equal_vectors(spark):
+    x = np.random.default_rng(3).normal(size=(3000, 8))
+    x[::2] = x[0]
+    order = np.random.default_rng(4).permutation(3000).tolist()
+    vectors = spark.createDataFrame([(i, x[i].tolist()) for i in order], "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    for r in neighbours.nearest(vectors, vectors.where("vec_id % 500 = 0")).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append(r["vec_id"])
+    assert found == {q: [i for i in range(0, 24, 2) if i != q][:10] for q in range(0, 3000, 500)}
+
+
 def test_few_vectors_return_all_candidates(spark):
     vectors = spark.createDataFrame([(i, [float(i + 1), 1.0]) for i in range(4)], "vec_id long, embedding array<double>")
     assert neighbours.nearest(vectors, vectors.where("vec_id = 0")).count() == 3

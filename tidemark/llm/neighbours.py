@@ -49,11 +49,13 @@ def _compare(frames: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
             x, q = (np.frombuffer(b"".join(v), np.float64).reshape(len(v), -1) for v in (row.vectors, row.query_vectors))
             rx, rq = (np.frombuffer(b"".join(v), np.int16).reshape(len(v), -1) for v in (row.ranks, row.query_ranks))
             compared = max(COMPARED_LEAST, k + 1, int(len(ids) * COMPARED_SHARE))
+            # Of equally ranked vectors those with the smallest ids go first, so that ties end as promised.
+            turn = ids.argsort(kind="stable").argsort()
             found = []
             for i in range(len(q)):
                 near = np.arange(len(ids))
                 if compared < len(ids):
-                    near = np.argpartition(np.abs(rx - rq[i]).sum(1, dtype=np.int32), compared)[:compared]
+                    near = np.argpartition(np.abs(rx - rq[i]).sum(1, dtype=np.int64) * len(ids) + turn, compared)[:compared]
                 near = near[ids[near] != query_ids[i]]
                 distance = np.sqrt(((x[near] - q[i]) ** 2).sum(1))
                 best = np.lexsort((ids[near], distance))[:k]
