@@ -4,10 +4,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, neighbours, packing, passages, pieces, quality_rules, similar_texts, token_counts, toxicity, url_rules
+from tidemark.llm import (
+    language,
+    neighbours,
+    packing,
+    passages,
+    personal_data,
+    pieces,
+    quality_rules,
+    similar_texts,
+    token_counts,
+    toxicity,
+    url_rules,
+    whitening,
+)
 from tidemark.llm.samples import fold
 from tidemark.sources.tables import read_table
 
@@ -101,3 +114,22 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier one."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector whitened onto its table's 32 strongest components, one row for each of them."""
+    return whitening.whitened_components(read_table(spark, data_dir, "embeddings"), k=32)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where personal data stands in every document, and how much of it is written plainly.
+
+    Spans are given as ``kind:start:end``; ``base_sha256`` is the digest of the plain ones."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    counts = [F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
