@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import pytest
 
+from tidemark.llm.jobs import document_personal_data
 from tidemark.llm.personal_data import Disguises, disguised_spans, find_personal_data, plain_spans
 from tidemark.llm.transducers import Transducer
 
@@ -90,6 +92,18 @@ def test_spans_of_rewritten_text():
     assert step.changed(0, 2) and not step.changed(0, 1) and not step.changed(5, 6)
 
 
+def test_documents_are_reported_with_counts_and_digests(spark, data_root):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_root}/odd/documents.parquet").collect()}
+    found = document_personal_data(spark, f"{data_root}/odd").collect()
+    assert {r.doc_id for r in found} == set(texts) and sum(r.n_email for r in found) > 0
+    for r in found:
+        plain = spans_by_hand(texts[r.doc_id])
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(k == kind for k, _, _ in plain) for kind in PATTERNS)
+        listed = [":".join(map(str, s)) for s in plain]
+        assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(r.spans.split(","))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, "a@b.co a (at) b.co", 0), (1, "a@b.co a (at) b.co", 0), (None, None, 0), (2, "", 0)]
     found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans int")).collect()

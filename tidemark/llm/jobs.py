@@ -127,9 +127,12 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     Spans are given as ``kind:start:end``; ``base_sha256`` is the digest of the plain ones."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     plain = F.filter("spans", lambda s: ~s["disguised"])
-    counts = [F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    counts = [number(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
