@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("trips", "trip_changes", "trip_history", "trip_snapshots", "corrections")
+TABLES = ("trips", "trip_changes", "trip_history", "trip_snapshots", "corrections", "meter_changes", "trip_receipts")
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -28,7 +28,8 @@ def canon(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("ts", v.isoformat())
     if isinstance(v, float):
-        return ("nan",) if math.isnan(v) else v
+        # Sums of doubles depend on the order of the rows in their last digits.
+        return ("nan",) if math.isnan(v) else round(v, 9)
     if isinstance(v, dict):
         return tuple(canon(x) for x in v.values())
     if hasattr(v, "asDict"):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from tidemark.plans import capture_jobs, history_jobs, layout_jobs, log_jobs, quality_jobs, sql
+from tidemark.plans import capture_jobs, correction_runs, history_jobs, layout_jobs, log_jobs, quality_jobs, record_jobs, sql
 
 JOBS = {
     "null_safe_keyed_trips": log_jobs.null_safe_keyed_trips,
@@ -55,11 +55,17 @@ JOBS = {
     "interval_problems": quality_jobs.interval_problems,
     "gated_full_history": quality_jobs.gated_full_history,
     "legacy_rows": layout_jobs.clustered_history,
+    "correction_runs": correction_runs.correction_runs,
+    "history_as_published": record_jobs.history_as_published,
+    "lost_meter_events": record_jobs.lost_meter_events,
+    "repaired_legacy_history": record_jobs.repaired_legacy_history,
+    "fare_restatements": record_jobs.fare_restatements,
+    "receipts_to_reissue": record_jobs.receipts_to_reissue,
 }
 
 
 def test_every_reference_query_has_a_job():
-    assert set(sql.names()) - {"stream_profile", "gold_first_run"} <= set(JOBS)
+    assert set(sql.names()) - {"stream_profile", "gold_first_run", "meter_batch_history"} <= set(JOBS)
 
 
 @pytest.fixture(scope="module")

@@ -88,13 +88,17 @@ def first_rule(matches: DataFrame, identity: Sequence[str]) -> DataFrame:
     return matches.groupBy(*identity).agg(best).select(*identity, "__r.*")
 
 
-def _add_to_zip(z: Column, delta: Column) -> Column:
-    """A ZIP read as a number plus ``delta``, printed without leading zeros; NULL stays NULL."""
+def _add_to_zip(z: Column, delta: Column, whole: bool) -> Column:
+    """A ZIP read as a number plus ``delta``, printed without leading zeros; NULL stays NULL.
+
+    With ``whole`` a fraction is cut off."""
     v = z.try_cast("double") + delta
+    if whole:
+        return v.cast("long").cast("string")
     return F.when(v == F.floor(v), v.cast("long").cast("string")).otherwise(double_text(v))
 
 
-def apply_rule(image: Column, spec: HistorySpec = TRIPS) -> Column:
+def apply_rule(image: Column, spec: HistorySpec = TRIPS, *, whole_zips: bool = False) -> Column:
     """The image with the rule's field (``field_norm``) increased by ``delta``.
 
     Doubles get ``delta`` added; string fields are read as numbers (ZIP codes). NULL stays NULL.
@@ -104,18 +108,18 @@ def apply_rule(image: Column, spec: HistorySpec = TRIPS) -> Column:
     for c in spec.image:
         v = image.getField(c)
         if c in spec.tracked:
-            moved = _add_to_zip(v, F.col("delta")) if types[c].simpleString() == "string" else v + F.col("delta")
+            moved = _add_to_zip(v, F.col("delta"), whole_zips) if types[c].simpleString() == "string" else v + F.col("delta")
             v = F.when(F.col("field_norm") == F.lit(c), moved).otherwise(v)
         fields.append(v.alias(c))
     return F.struct(*fields)
 
 
-def rule_events(winners: DataFrame, image: str, spec: HistorySpec = TRIPS) -> DataFrame:
+def rule_events(winners: DataFrame, image: str, spec: HistorySpec = TRIPS, *, whole_zips: bool = False) -> DataFrame:
     """Update events from rows and their winning rules: ``op, before, after, ts_ms, rule_id``."""
     return winners.select(
         F.lit("u").alias("op"),
         F.col(image).alias("before"),
-        apply_rule(F.col(image), spec).alias("after"),
+        apply_rule(F.col(image), spec, whole_zips=whole_zips).alias("after"),
         F.col("rule_ts_ms").alias("ts_ms"),
         F.col("rule_id"),
     )

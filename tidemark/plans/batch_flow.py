@@ -61,11 +61,12 @@ def silver_changes(silver: DataFrame, spec: HistorySpec = TRIPS) -> DataFrame:
 class BatchFlow:
     """Runs the batch job over a change feed in a workspace; see the module docstring."""
 
-    def __init__(self, spark: SparkSession, workspace: Workspace, spec: HistorySpec = TRIPS, quarantine: bool = True):
+    def __init__(self, spark: SparkSession, workspace: Workspace, spec: HistorySpec = TRIPS, quarantine: bool = True, min_rows: int = 2):
         self.spark = spark
         self.ws = workspace
         self.spec = spec
         self.quarantine = quarantine
+        self.min_rows = min_rows
         self._rows: dict[int, int] = {}
         envelope = spec.envelope_type
         self.bronze_type = T.StructType([f for f in envelope.fields if f.name != "batch_id"]).add("batch_id", T.IntegerType())
@@ -142,7 +143,7 @@ class BatchFlow:
         write_parquet(out, ws.table(f"history/b={b}"), mode="overwrite", partition_by=("kind",))
 
         hist = self.history(b)
-        checks = batch_checks(landed, silver_all, hist, real_changes=False, previous_rows=self.published_rows(before))
+        checks = batch_checks(landed, silver_all, hist, real_changes=False, previous_rows=self.published_rows(before), min_rows=self.min_rows)
         report = quality.gate(checks)
         rows = next(o for c, _, o in report if c == "growth")
         write_parquet(spark.createDataFrame([(rows,)], "rows long"), ws.table(f"published/b={b}"), mode="overwrite")

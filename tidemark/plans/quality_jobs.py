@@ -16,15 +16,15 @@ from tidemark.spec import TRIPS
 
 
 def batch_checks(
-    log: DataFrame, silver: DataFrame, hist: DataFrame, *, real_changes: bool = True, previous_rows: int | None = None
+    log: DataFrame, silver: DataFrame, hist: DataFrame, *, real_changes: bool = True, previous_rows: int | None = None, min_rows: int = 2
 ) -> DataFrame:
     """The batch quality report over a change log, its silver table and a history.
 
     Checks, in order: single_current, envelope_schema, real_changes (optional, as feeds with
     deliberate no-op updates always fail it), flat_schema, closed_have_end, has_history, growth
-    (at least two rows, and no fewer than ``previous_rows`` when given).
+    (at least ``min_rows`` rows, and no fewer than ``previous_rows`` when given).
     """
-    h = quality.history_checks(hist, previous_rows=previous_rows)
+    h = quality.history_checks(hist, min_rows=min_rows, previous_rows=previous_rows)
     parts = [
         h.where(F.col("check") == "single_current"),
         quality.envelope_check(log),
@@ -95,6 +95,15 @@ def tiling_breaks(hist: DataFrame) -> DataFrame:
     return n.where(F.coalesce(bad, F.lit(False)))
 
 
+def tiling_report(hist: DataFrame) -> DataFrame:
+    """``tiling``: versions that break the rule of ``tiling_breaks``; fail when any."""
+    return tiling_breaks(hist).agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("tiling").alias("check"),
+        F.when(F.col("n") > 0, F.lit("fail")).otherwise(F.lit("pass")).alias("status"),
+        F.col("n").cast("long").alias("observed"),
+    )
+
+
 def gated_full_history(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Build the full history, check it, and publish it only when every check passes.
 
@@ -106,16 +115,11 @@ def gated_full_history(spark: SparkSession, data_dir: str, workspace: Workspace
     write_parquet(full_history(spark, data_dir), staged)
     hist = spark.read.parquet(staged)
     checks = quality.history_checks(hist, has_history=False)
-    tiling = tiling_breaks(hist).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("tiling").alias("check"),
-        F.when(F.col("n") > 0, F.lit("fail")).otherwise(F.lit("pass")).alias("status"),
-        F.col("n").cast("long").alias("observed"),
-    )
     out = quality.report(
         [
             checks.where(F.col("check") == "single_current"),
             checks.where(F.col("check") == "closed_have_end"),
-            tiling,
+            tiling_report(hist),
             checks.where(F.col("check") == "growth"),
         ]
     )

@@ -5,6 +5,8 @@
 * ``trip_history``   a legacy type-2 history of the trips.
 * ``trip_snapshots`` dated extracts of the source trip table.
 * ``corrections``    hand-typed bulk correction rules.
+* ``meter_changes``  the change log of the meters, a second source of trips.
+* ``trip_receipts``  receipts issued for trips.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ def meter_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(read_table(spark, data_dir, "meter_changes"), TRIPS.envelope_type)
 
 
+def receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "trip_receipts")
+
+
 def legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(read_table(spark, data_dir, "trip_history"), TRIPS.history_type)
 

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.quality import envelope_problems
 from tidemark.sources.tables import conform, replace_partition, write_parquet
 from tidemark.spec import TRIPS, HistorySpec
 
+NOTICE = T.StructType().add("batch_id", T.IntegerType())
+
 
 class EnvelopeError(ValueError):
     """A batch's envelope does not match the change-log schema; nothing was landed."""
@@ -46,6 +49,16 @@ def read_log(spark: SparkSession, log_path: str, spec: HistorySpec = TRIPS) -> D
     return conform(spark.read.parquet(log_path), spec.envelope_type)
 
 
+def notices_of(log_path: str) -> str:
+    """The folder beside a change log that holds a notice for each batch announced."""
+    return f"{log_path.rstrip('/')}_notices"
+
+
+def announce(spark: SparkSession, log_path: str, batch_id: int) -> None:
+    """Tell the readers of a change log that a batch has landed whole. A notice is one file."""
+    write_parquet(spark.createDataFrame([(batch_id,)], NOTICE).coalesce(1), notices_of(log_path), mode="append")
+
+
 def batch_ids(feed: DataFrame) -> list[int]:
     """The distinct batch numbers of a feed, in order: one row per landing."""
     return sorted(r[0] for r in feed.select("batch_id").distinct().collect() if r[0] is not None)

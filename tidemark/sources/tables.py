@@ -85,6 +85,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The whole numbers that a table's folders ``<column>=<number>`` stand for, in order; read from the
+    listing of ``path`` alone."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(int(n.removeprefix(f"{column}=")) for n in names if n.startswith(f"{column}="))
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Temporarily set session options, restoring the previous values afterwards."""

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over an arriving change log."""
 
-from tidemark.streaming.changelog_stream import HistoryStream, ProfileStream, SilverStream
+from tidemark.streaming.changelog_stream import BatchMergeStream, HistoryStream, ProfileStream, SilverStream
 
-__all__ = ["HistoryStream", "ProfileStream", "SilverStream"]
+__all__ = ["BatchMergeStream", "HistoryStream", "ProfileStream", "SilverStream"]

@@ -10,6 +10,7 @@ neither loses nor repeats an event. Work per micro-batch is bounded by what it t
   only, since copies of one event are identical rows and so share their batch.
 * ``HistoryStream``  keeps the full type-2 history: the trips a micro-batch touches are rebuilt
   from all their stored changes, and only the hash buckets holding them are rewritten.
+* ``BatchMergeStream``  merges the newest change per trip, one landing batch per micro-batch.
 * ``ProfileStream``  keeps the per-batch, per-op monitor counts, recomputed for the landing
   batches a micro-batch touches from a per-event store.
 """
@@ -23,9 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.time import week_of
-from tidemark.operators import history, normalize
+from tidemark.operators import normalize
 from tidemark.operators.audit import FEED_START_MS
-from tidemark.sources.tables import conform, path_exists, write_parquet
+from tidemark.plans.batch_flow import BatchFlow
+from tidemark.plans.bucketed_history import BucketedHistory
+from tidemark.sources import changelog
+from tidemark.sources.tables import Workspace, conform, path_exists, write_parquet
 from tidemark.spec import TRIPS, HistorySpec
 
 
@@ -68,7 +72,9 @@ class _Stream:
         reader = self.spark.readStream.schema(self.spec.envelope_type)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files))
-        stream = conform(reader.parquet(self.source), self.spec.envelope_type)
+        self._run(conform(reader.parquet(self.source), self.spec.envelope_type))
+
+    def _run(self, stream: DataFrame) -> None:
         q = (
             stream.writeStream.foreachBatch(self._batch)
             .option("checkpointLocation", self.path(f"_checkpoint/{self.name}"))
@@ -149,57 +155,50 @@ class SilverStream(_Stream):
 class HistoryStream(_Stream):
     """The full type-2 history kept up to date from a change-log stream.
 
-    Changes are appended to a store partitioned by hash bucket of the trip. A replayed
-    micro-batch appends copies of events already stored, which the version builder collapses
-    like any redelivery, so the store needs no per-epoch bookkeeping. A micro-batch rebuilds the
-    trips it touches from the stored change before their earliest new one (so late and repeated
-    events land exactly where a full rebuild would put them), stages the new content of the
-    touched buckets, and then replaces only those buckets of the published history.
+    Every micro-batch is a run of ``BucketedHistory``: it rewrites the buckets of the trips it touches beside the
+    old ones and switches to them when all are complete. A micro-batch that was stopped anywhere is
+    done again from the history before it, and one that had finished is passed over.
     """
 
     name = "history"
 
     def __init__(self, *a, n_buckets: int = 16, **kw):
         super().__init__(*a, **kw)
-        self.n_buckets = n_buckets
-        spec = self.spec
-        self.change_type = (
-            T.StructType()
-            .add(spec.key, T.StringType())
-            .add("ts_ms", T.LongType())
-            .add("seq", T.LongType())
-            .add("op", T.StringType())
-            .add("img", spec.image_type)
-            .add("bucket", T.IntegerType())
-        )
-        self.history_type = spec.history_type.add("bucket", T.IntegerType())
+        self.stored = BucketedHistory(self.spark, self.path("history"), self.spec, n_buckets)
+
+    def _batch(self, df: DataFrame, epoch: int) -> None:
+        self.stored.add(normalize.changes(df, self.spec), epoch)
 
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.spec.key)), F.lit(self.n_buckets)).cast("int")
+    def history(self) -> DataFrame:
+        return self.stored.read()
+
+
+class BatchMergeStream(_Stream):
+    """A type-2 history that merges the newest change per trip, one landing batch per micro-batch.
+
+    ``source`` is a change log with a folder of notices (``changelog.announce``). The stream reads the notices one by
+    one, and each stands for one landed batch, in however many files it came. The batch is merged into the history
+    stored by ``BatchFlow``, which also keeps how far it has come, so a batch that is delivered or
+    announced again, or that a restart repeats, changes nothing.
+    """
+
+    name = "merge"
+
+    def __init__(self, *a, **kw):
+        super().__init__(*a, **kw)
+        self.flow = BatchFlow(self.spark, Workspace(self.spark, path=self.path("merged")), self.spec, quarantine=False, min_rows=0)
+
+    def run_available(self) -> None:
+        notices = self.spark.readStream.schema(changelog.NOTICE).option("maxFilesPerTrigger", "1").parquet(changelog.notices_of(self.source))
+        self._run(notices)
 
     def _batch(self, df: DataFrame, epoch: int) -> None:
-        spec = self.spec
-        ev = normalize.changes(df, spec).drop("batch_id").withColumn("bucket", self.bucket()).persist()
-        buckets = _small_values(ev, "bucket")
-        if not buckets:
-            ev.unpersist()
-            return
-        write_parquet(ev, self.path("changes"), mode="append", partition_by=("bucket",))
-        store = self.read("changes", self.change_type).where(_in("bucket", buckets)).drop("bucket")
-        if self._exists("history"):
-            old = self.read("history", self.history_type).where(_in("bucket", buckets)).drop("bucket")
-        else:
-            old = self.spark.createDataFrame([], spec.history_type)
-        new = history.refresh_from_predecessor(old, store, ev.drop("bucket"), spec)
-        new = new.select(*spec.history_columns).withColumn("bucket", self.bucket())
-        staged = self.path(f"_staging/epoch={epoch}")
-        write_parquet(new, staged, mode="overwrite")
-        staged_rows = self.spark.read.schema(self.history_type).parquet(staged)
-        write_parquet(staged_rows, self.path("history"), mode="overwrite", partition_by=("bucket",), dynamic=True)
-        ev.unpersist()
+        for notice in df.collect():
+            if notice.batch_id > self.flow.last_published():
+                self.flow.run_batch(changelog.read_log(self.spark, self.source, self.spec), notice.batch_id)
 
     def history(self) -> DataFrame:
-        return self.read("history", self.history_type).select(*self.spec.history_columns)
+        return self.flow.history(self.flow.last_published())
 
 
 class ProfileStream(_Stream):
