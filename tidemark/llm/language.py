@@ -9,7 +9,6 @@ segmentation is preferred. The piece probabilities are fitted with the matching
 from __future__ import annotations
 
 import pickle
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from tidemark.llm.piece_model import SPACE, piece_model, read_model
 from tidemark.llm.samples import labelled_sample
 from tidemark.llm.text_arrays import Words, find_words, map_slices, mixed
 from tidemark.llm.word_memo import WordMemo
+from tidemark.llm.worker_memory import kept_in_worker
 
 UNKNOWN_LANGUAGE = "und"
 LONGEST_PIECE = 10
@@ -114,7 +114,7 @@ class Lattice:
         return counts[:-2]
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def lattice(proto: bytes) -> Lattice:
     return Lattice(proto)
 
@@ -147,7 +147,7 @@ class Scorer:
         return total[words.first[1:]] - total[words.first[:-1]]
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def _scorer(content: bytes) -> Scorer:
     return Scorer(*pickle.loads(content))
 

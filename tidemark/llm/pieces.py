@@ -11,7 +11,6 @@ very text.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +21,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.merges import IntMap, Merges, Ragged, Skip
 from tidemark.llm.piece_model import SPACE, PieceModel, piece_model, read_model
 from tidemark.llm.text_arrays import Words, hash_spans, map_slices, mixed, raw_bytes
+from tidemark.llm.worker_memory import kept_in_worker
 
 # Results remembered by a worker process before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 # Longer words (in bytes), and words whose skipped merges are not all found after so many looks, are
 # merged for their one occurrence. This saves time and never changes a result.
 LONG_WORD, LOOKS = 40, 4
@@ -164,12 +164,12 @@ class Encoder:
         return self.ids.joined(numbers), np.diff(ends)
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def _encoder(proto: bytes, dropout: float, seed: int) -> Encoder:
     return Encoder(piece_model(proto), dropout, seed)
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def _piece_bytes(proto: bytes) -> Ragged:
     """What each id stands for in a text."""
     model = piece_model(proto)

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tidemark.llm.worker_memory import release
+
 # Text handled in one step, in bytes. A longer single text is one step of its own.
 SLICE_BYTES = 2 << 20
 
@@ -153,5 +155,6 @@ def map_slices(step: Callable[[pa.RecordBatch], pa.RecordBatch], column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, column):
             yield step(part)
+        release()
 
     return run

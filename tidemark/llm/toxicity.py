@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import pickle
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.samples import PER_CLASS, labelled_sample
 from tidemark.llm.text_arrays import Words, find_words, map_slices
 from tidemark.llm.word_memo import WordMemo
+from tidemark.llm.worker_memory import kept_in_worker
 
 MARKS = b".,;:!?#$%&*()|<>\"/"
 MARGINS = (2, 3, 4, 5)
@@ -73,7 +73,7 @@ class Windows:
         return np.minimum(total[words.first[1:]] - total[words.first[:-1]], MOST_HITS)
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def _windows(toxic: bytes, ordinary: bytes) -> Windows:
     return Windows(toxic, ordinary)
 
