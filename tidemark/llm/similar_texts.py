@@ -1,16 +1,16 @@
 """Finds groups of near-duplicate texts: an exact Jaccard join on word shingles.
 
 Two sets that are similar enough share one of their first few shingles in any fixed order, the
-prefix. Texts with the same prefix and set size form one group and are posted once. Shingles are
-ordered by hash, except that widespread ones come last, most frequent at the end, so that prefixes
-hold shingles that few texts have.
-
-Texts in a large set of near copies would make a link with each other one. Only the groups they
-form are asked for, so each text is first compared with one hub per shared shingle, for a few rounds with
-changing hubs. Then every pair
-that shares a prefix shingle and is still in different groups is compared, so no link that would join
-two groups is missed. A bitmap of each set rules out most pairs that are too different before their
-sets are read.
+prefix. Texts with the same prefix and set size form one group, which is posted once under each shingle of
+its prefix. Pairs of groups are filtered by size and by the place of the common shingle; only the members of
+the groups left are compared. Shingles are ordered by hash, except that widespread ones come last, most
+frequent at the end, so that prefixes hold shingles that few texts have.
+
+Texts in a large set of near copies would make a link with each other one. Only the groups of linked texts are
+asked for, so each group is first compared with one hub per shared shingle, for a few rounds with changing
+hubs. Then every pair of groups that share a prefix shingle and are not yet linked as a whole is compared, so
+no link that would join two is missed. A bitmap of each set rules out most pairs that are too different
+before their sets are read.
 """
 
 from __future__ import annotations
@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
 from tidemark.llm.text_arrays import find_words, map_slices, mixed, shingle_sets, slices
+from tidemark.llm.worker_memory import forget_shuffles
 from tidemark.sources.tables import Workspace, write_table
 
 WIDTH, PERCENT = 5, 80
-# Widespread shingles put at the end of the order. The list is sent to all tasks (8 bytes each); it
+# Widespread shingles put at the end of the order, at most. The list is sent to all tasks (8 bytes each); it
 # steers the work only, and any list gives the same result.
-WIDESPREAD = 1 << 20
+WIDESPREAD = 1 << 18
 HUB_ROUNDS = 3
 # Bits of a set's bitmap, a multiple of 64.
 BITS = 256
@@ -54,9 +55,10 @@ def _bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.uint64)
 
 
-def widespread_shingles(texts: DataFrame, width: int, most: int = WIDESPREAD) -> np.ndarray:
-    """The shingles that the most texts have, rarest first. All texts are counted, in blocks; a
-    shingle that only one text of a block has is not counted there."""
+def widespread_shingles(texts: DataFrame, width: int, path: str, most: int = WIDESPREAD) -> np.ndarray:
+    """The shingles that the most texts have, rarest first: all that reach the lowest count with which they
+    are at most ``most``. All texts are counted, in blocks; a shingle that only one text of a block
+    has is not counted there. ``path`` is a new folder for the counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -75,13 +77,25 @@ def widespread_shingles(texts: DataFrame, width: int, most: int = WIDESPREAD) ->
             yield counted()
 
     counts = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(most).toPandas()
-    return top["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
-
-
-def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    counts = write_table(counts, path)
+    # Counts in classes of about a tenth, so that few rows come here and no task sorts shingles.
+    level = F.floor(F.log(F.col("n").cast("double")) * 10)
+    levels = sorted(((r.level, r["count"]) for r in counts.groupBy(level.alias("level")).count().collect()), reverse=True)
+    total, least = 0, None
+    for at, size in levels:
+        total += size
+        if total > most:
+            break
+        least = at
+    if least is None:
+        return np.zeros(0, np.uint64)
+    top = counts.where(level >= least).toArrow().sort_by([("n", "ascending"), ("shingle", "descending")])
+    return top["shingle"].to_numpy().astype(np.int64).view(np.uint64).copy()
+
+
+def _prefixes(texts: DataFrame, width: int, percent: int, path: str) -> DataFrame:
     """``id``, ``n``, ``set_key``, ``group_key``, ``bits`` and ``prefix`` of each text."""
-    late = widespread_shingles(texts, width)
+    late = widespread_shingles(texts, width, path)
     order = np.argsort(late)
     shared = texts.sparkSession.sparkContext.broadcast((late[order], order.astype(np.int64)))
 
@@ -169,21 +183,23 @@ def similar_texts(
     """
     work = Workspace(docs.sparkSession, "similar")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    all_sets = write_table(_prefixes(texts, width, percent), work.table("prefixes"))
+    all_sets = write_table(_prefixes(texts, width, percent, work.table("counts")), work.table("prefixes"))
     full = all_sets.where("n > 0")
 
-    # Shingles that more than one group has in its prefix, and the sets posted under them.
-    posted = full.select("group_key", F.posexplode("prefix").alias("at", "shingle"))
-    shared = posted.groupBy("shingle").count().where("count > 1").select("shingle")
-    groups = posted.join(shared, "shingle").distinct()
-    members = full.select("group_key", "set_key", "n", "bits").distinct()
-    posts = write_table(groups.join(members, "group_key").select("shingle", "at", "set_key", "n", "bits"), work.table("posts"))
-    several = posts.groupBy("shingle").agg(F.min("set_key").alias("x"), F.max("set_key").alias("y")).where("x <> y").select("shingle")
-    posts = write_table(posts.join(several, "shingle").withColumn("root", F.col("set_key")), work.table("shared"))
+    # Groups are posted under the shingles of their prefix that other groups have too. A group whose members are
+    # all linked has their root; another one has none.
+    lowest, highest = F.min("root"), F.max("root")
+    root = F.when(lowest == highest, lowest).alias("root")
+    groups = full.withColumn("root", F.col("set_key")).groupBy("group_key").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"), root)
+    posted = groups.select("group_key", "n", "root", F.posexplode("prefix").alias("at", "shingle"))
+    several = posted.groupBy("shingle").count().where("count > 1").select("shingle")
+    posts = write_table(posted.join(several, "shingle"), work.table("posts"))
+    members = full.groupBy("group_key", "set_key").agg(F.first("n").alias("n"), F.first("bits").alias("bits"), F.min("id").alias("id"))
+    met = posts.select("group_key").unionAll(members.groupBy("group_key").count().where("count > 1").select("group_key"))
+    members = write_table(members.join(met.distinct(), "group_key"), work.table("members"))
 
     # The sets of one text for each of them.
-    wanted = posts.select("set_key").distinct()
-    one = full.join(wanted, "set_key").groupBy("set_key").agg(F.min("id").alias("id"))
+    one = members.select("set_key", "id")
 
     def sets_of(part: pa.RecordBatch) -> pa.RecordBatch:
         sets = list(shingle_sets(find_words(part["text"], lower=True), width))
@@ -196,29 +212,44 @@ def similar_texts(
     sets = write_table(sets, work.table("sets"))
 
     roots = None
+    members = members.select("group_key", "set_key", "n", "bits", F.col("set_key").alias("root"))
     for turn in range(HUB_ROUNDS + 1):
+        whole = members.groupBy("group_key").agg(root)
+        mixed_groups = whole.where("root is null").select("group_key", F.col("group_key").alias("other"))
+        if turn:
+            # Shingles whose groups are all linked by now are done with.
+            now = posts.drop("root").join(whole, "group_key")
+            states = now.groupBy("shingle").agg(lowest.alias("low"), highest.alias("high"), F.count("root").alias("rooted"), F.count(F.lit(1)).alias("all"))
+            posts = write_table(now.join(states.where("low <> high or rooted < all").select("shingle"), "shingle"), work.table(f"posts{turn}"))
+            forget_shuffles(docs.sparkSession)
         if turn < HUB_ROUNDS:
-            first = F.min(F.struct(F.xxhash64(F.lit(turn), "set_key").alias("h"), "set_key", "n", "root", "at", "bits"))
-            hub = posts.groupBy("shingle").agg(first.alias("hub"))
-            others = hub.select("shingle", "hub.*")
+            first = F.min(F.struct(F.xxhash64(F.lit(turn), "group_key").alias("h"), "group_key", "n", "root", "at"))
+            others = posts.groupBy("shingle").agg(first.alias("hub")).select("shingle", "hub.*")
         else:
-            # Sets of a shingle's largest group are met from the other side, never with each other.
-            sizes = posts.groupBy("shingle", "root").count()
+            # Groups within a shingle's largest root are met from the other side, never with each other.
+            sizes = posts.where("root is not null").groupBy("shingle", "root").count()
             largest = sizes.groupBy("shingle").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
-            others = posts.join(largest, "shingle").where("root <> largest")
-        names = {"set_key": "other", "n": "m", "root": "other_root", "at": "other_at", "bits": "other_bits"}
+            others = posts.join(largest, "shingle", "left").where("root is null or root <> largest")
+        names = {"group_key": "other", "n": "m", "root": "other_root", "at": "other_at"}
         others = others.select("shingle", *[F.col(c).alias(name) for c, name in names.items()])
-        # A hub is met at any common shingle, since each meeting is a chance to join the group early.
+        # A hub is met at any common shingle, since each meeting is a chance to be linked early.
         alike = 100 * F.least("n", "m") >= percent * F.greatest("n", "m") if turn < HUB_ROUNDS else _alike(percent)
-        near = posts.join(others, "shingle").where((F.col("root") != F.col("other_root")) & alike & _few_bits_differ(percent))
-        pairs = near.select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).distinct()
+        apart = ~F.coalesce(F.col("root") == F.col("other_root"), F.lit(False)) & (F.col("group_key") != F.col("other"))
+        near = posts.join(others, "shingle").where(apart & alike).select("group_key", "other").unionAll(mixed_groups).distinct()
+
+        across = members
+        if turn < HUB_ROUNDS:
+            hub = F.min(F.struct(F.xxhash64(F.lit(turn), "set_key").alias("h"), "set_key", "n", "bits", "root"))
+            across = members.groupBy("group_key").agg(hub.alias("hub")).select("group_key", "hub.*")
+        names = {"group_key": "other", "set_key": "other_set", "n": "m", "bits": "other_bits", "root": "other_root"}
+        across = across.select(*[F.col(c).alias(name) for c, name in names.items()])
+        pairs = near.join(members, "group_key").join(across, "other").where((F.col("root") != F.col("other_root")) & _few_bits_differ(percent))
+        pairs = pairs.select(F.least("set_key", "other_set").alias("a"), F.greatest("set_key", "other_set").alias("b")).distinct()
         links = write_table(_similar(pairs, sets, percent), work.table(f"links{turn}"))
         roots = components(links) if roots is None else _joined(roots, links)
         if turn < HUB_ROUNDS:
-            named = posts.drop("root").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-            named = write_table(named.withColumn("root", F.coalesce("root", "set_key")), work.table(f"named{turn}"))
-            mixed_up = named.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-            posts = write_table(named.join(mixed_up.select("shingle"), "shingle"), work.table(f"posts{turn}"))
+            named = members.drop("root").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+            members = write_table(named.withColumn("root", F.coalesce("root", "set_key")), work.table(f"members{turn}"))
 
     rows = all_sets.select("id", "n", F.when(F.col("n") > 0, F.col("set_key")).alias("set_key"))
     rows = rows.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
