@@ -17,7 +17,6 @@ import json
 import math
 import unicodedata
 from bisect import bisect_left, insort
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,6 +28,7 @@ from tokenizers import Tokenizer
 from tidemark.llm.merges import Merges, Ragged
 from tidemark.llm.text_arrays import Words, find_words, map_slices
 from tidemark.llm.word_memo import WordMemo
+from tidemark.llm.worker_memory import forget_shuffles, kept_in_worker
 from tidemark.sources.tables import Workspace, write_table
 
 # Rows packed together in one task.
@@ -105,7 +105,7 @@ class WordEncoder:
         return self.ids.joined(numbers), np.diff(ends)
 
 
-@lru_cache(maxsize=2)
+@kept_in_worker
 def word_encoder(content: str) -> WordEncoder:
     return WordEncoder(content)
 
@@ -218,25 +218,27 @@ def pack(pieces: DataFrame, *, size: int = 2048, group_rows: int = GROUP_ROWS) -
     already named ``sequence_id`` or ``offset`` are replaced. Offsets in a sequence have no gaps. An
     empty table gives an empty table; equal rows are placed separately.
     """
-    spark = pieces.sparkSession
+    forget_shuffles(pieces.sparkSession)
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    work = Workspace(spark, "packing")
-    numbered = pieces.select(*columns, F.monotonically_increasing_id().alias("row_number"))
+    work = Workspace(pieces.sparkSession, "packing")
+    numbered = pieces.select(F.struct(*columns).alias("row"), F.monotonically_increasing_id().alias("row_number"))
     rows = write_table(numbered, work.table("rows"))
-    out_schema = f"{_ddl(rows)}, sequence_id long, offset long, full boolean"
+    # Only lengths are dealt to the groups; what else a row carries is joined at the end.
+    lengths = rows.select("row_number", F.col("row.length").cast("long").alias("length"))
 
-    def packed(rows: DataFrame, turn: int) -> DataFrame:
-        groups = max(1, math.ceil(rows.count() / group_rows))
-        dealt = rows.withColumn("deal", F.pmod(F.xxhash64("row_number"), F.lit(groups)))
+    def packed(lengths: DataFrame, turn: int) -> DataFrame:
+        groups = max(1, math.ceil(lengths.count() / group_rows))
+        dealt = lengths.withColumn("deal", F.pmod(F.xxhash64("row_number"), F.lit(groups)))
 
         def one(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
             return _packed(group.drop(columns="deal"), size, (turn << 61) + (int(key[0]) << 20))
 
-        return dealt.groupBy("deal").applyInPandas(one, out_schema)
+        return dealt.groupBy("deal").applyInPandas(one, f"{_ddl(lengths)}, sequence_id long, offset long, full boolean")
 
-    first = write_table(packed(rows, 0), work.table("first"))
-    again = packed(first.where(~F.col("full")).select(*rows.columns), 1)
-    return first.where("full").unionByName(again).select(*columns, "sequence_id", "offset")
+    first = write_table(packed(lengths, 0), work.table("first"))
+    again = packed(first.where(~F.col("full")).select("row_number", "length"), 1)
+    places = first.where("full").unionByName(again).select("row_number", "sequence_id", "offset")
+    return rows.join(places, "row_number").select("row.*", "sequence_id", "offset")
 
 
 def _ddl(df: DataFrame) -> str:
