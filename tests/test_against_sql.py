@@ -65,7 +65,7 @@ JOBS = {
 
 
 def test_every_reference_query_has_a_job():
-    assert set(sql.names()) - {"stream_profile", "gold_first_run", "meter_batch_history"} <= set(JOBS)
+    assert set(sql.names()) - {"stream_profile", "gold_first_run", "meter_batch_history", "running_checks"} <= set(JOBS)
 
 
 @pytest.fixture(scope="module")

@@ -10,6 +10,7 @@ from builders import as_tuples, event, image, log
 from tidemark.operators import history, normalize
 from tidemark.plans import bucketed_history
 from tidemark.plans.bucketed_history import BucketedHistory
+from tidemark.plans.running_checks import RunningChecks
 from tidemark.sources import buckets
 from tidemark.sources.tables import Workspace, write_parquet
 
@@ -60,3 +61,21 @@ def test_untouched_buckets_keep_their_files(spark):
     assert sorted(after.values()) == [1] * (len(before) - 1) + [2] and set(after) == set(before)
     touched = next(b for b, run in after.items() if run == 2)
     assert "k0" in {r.trip_id for r in stored.store.read([touched]).collect()}
+
+
+def test_running_checks_equal_a_full_scan_of_every_batch(spark):
+    rows = made_up_log(random.Random(9), 120)
+    rows += [event(500, 4, "d", image("k1"), None, 1000), event(501, 4, "d", image("k1"), None, 2000)]
+    checks = RunningChecks(spark, Workspace(spark, "buckets-test").table("c"), n_buckets=4)
+    for batch in (1, 2, 3, 4, 4):
+        landed = log(spark, [r for r in rows + rows[:9] if r[1] == batch])
+        checks.add(landed, batch)
+    before = 0
+    for got in checks.report().orderBy("batch_id").collect():
+        so_far = [r for r in rows if r[1] <= got.batch_id]
+        versions = history.build_versions(normalize.changes(log(spark, so_far)).drop("batch_id")).collect()
+        trips = len({v.trip_id for v in versions})
+        same = sum(r[2] == "u" for r in so_far)
+        assert (got.events, got.no_change, got.trips, got.versions, got.closed) == (len(so_far), same, trips, len(versions), len(versions) - trips)
+        assert (got.growth, got.status) == (len(versions) - before, "pass" if len(versions) > before else "fail")
+        before = len(versions)

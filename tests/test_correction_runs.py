@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,7 +69,9 @@ def test_a_failed_check_leaves_the_history_as_it_was(spark, names, monkeypatch):
 
 
 def test_tables_that_own_their_files_are_not_dropped(spark):
-    spark.range(1).write.mode("overwrite").saveAsTable("owned_by_the_catalog")
-    with pytest.raises(ValueError, match="owned_by_the_catalog"):
-        catalog.forget(spark, ["owned_by_the_catalog", "no_such_table"])
-    assert spark.table("owned_by_the_catalog").count() == 1
+    owned = f"owned_{uuid.uuid4().hex[:12]}"
+    spark.range(1).write.saveAsTable(owned)
+    with pytest.raises(ValueError, match=owned):
+        catalog.forget(spark, [owned, "no_such_table"])
+    assert spark.table(owned).count() == 1
+    spark.sql(f"DROP TABLE {owned}")

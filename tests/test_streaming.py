@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from builders import as_tuples, event, image, log
 from tidemark.operators import history, normalize
-from tidemark.sources.tables import Workspace, write_parquet
-from tidemark.streaming import HistoryStream, ProfileStream, SilverStream
 from tidemark.operators.audit import batch_profile
+from tidemark.sources import changelog
+from tidemark.sources.tables import Workspace, write_parquet
+from tidemark.streaming import BatchMergeStream, HistoryStream, ProfileStream, SilverStream
 
 
 def _rows():
@@ -45,3 +48,16 @@ def test_streams_match_batch_results_across_restarts(spark):
     assert as_tuples(hist.history()) == as_tuples(history.build_versions(normalize.changes(full).drop("batch_id")))
     cols = ["batch_id", "op", "rows", "events", "trips", "late"]
     assert as_tuples(prof.profile(), cols) == as_tuples(batch_profile(full), cols)
+
+
+def test_batches_are_merged_once_however_often_they_arrive(spark):
+    ws = Workspace(spark, "merge-test")
+    landing = ws.table("landing")
+    rows = [r for r in _rows() if r[1] != 3]
+    for batch in (1, 1, 2, 1, 2):
+        changelog.land(log(spark, rows).where(F.col("batch_id") == batch), landing, batch)
+        changelog.announce(spark, landing, batch)
+        if batch == 2:
+            BatchMergeStream(spark, landing, ws.table("out")).run_available()
+    merged = BatchMergeStream(spark, landing, ws.table("out"))
+    assert as_tuples(merged.history()) == as_tuples(history.batch_fold(normalize.changes(log(spark, rows))))
