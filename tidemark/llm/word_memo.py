@@ -18,7 +18,7 @@ class WordMemo:
     starts anew, which bounds a process's memory whatever the text.
     """
 
-    def __init__(self, learn: Callable[[Words, np.ndarray], None], forget: Callable[[], None], most: int = 300_000):
+    def __init__(self, learn: Callable[[Words, np.ndarray], None], forget: Callable[[], None], most: int = 600_000):
         self.learn, self.forget, self.most = learn, forget, most
         self._clear()
 
