@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from tidemark.plans import capture_jobs, correction_runs, history_jobs, layout_jobs, log_jobs, quality_jobs, record_jobs, sql
+from tidemark.plans import capture_jobs, copy_jobs, correction_runs, history_jobs, layout_jobs, log_jobs, quality_jobs, record_jobs, sql
 
 JOBS = {
     "null_safe_keyed_trips": log_jobs.null_safe_keyed_trips,
@@ -56,6 +56,7 @@ JOBS = {
     "gated_full_history": quality_jobs.gated_full_history,
     "legacy_rows": layout_jobs.clustered_history,
     "correction_runs": correction_runs.correction_runs,
+    "refreshed_copy": copy_jobs.refreshed_copy,
     "history_as_published": record_jobs.history_as_published,
     "lost_meter_events": record_jobs.lost_meter_events,
     "repaired_legacy_history": record_jobs.repaired_legacy_history,

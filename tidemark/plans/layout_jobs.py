@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.operators import normalize
 from tidemark.operators.layout import zorder
 from tidemark.plans import tables
 from tidemark.sources import files
+from tidemark.sources.changelog import batch_ids
+from tidemark.sources.clustered import ClusteredTable
 from tidemark.sources.tables import Workspace, write_parquet
 from tidemark.spec import TRIPS
 
@@ -34,3 +38,15 @@ def compacted_log(spark: SparkSession, log_path: str, workspace: Workspace | Non
     ws = workspace or Workspace(spark, "compact")
     out = files.compact(spark, log_path, ws.table("bronze"), "batch_id")
     return out.select(*TRIPS.envelope_type.fieldNames())
+
+
+def clustered_silver(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Append each landing batch to a silver table clustered on trips, and report per batch how the table grew, what
+    was written for it and in how many files a trip can be."""
+    ws = workspace or Workspace(spark, "clustered")
+    log = tables.change_log(spark, data_dir)
+    silver = normalize.flatten(log)
+    stored = ClusteredTable(spark, ws.table("silver"), silver.schema, TRIPS.key)
+    for batch in batch_ids(log):
+        stored.append(normalize.flatten(log.where(F.col("batch_id") == batch)), batch)
+    return stored.growth("batch_id").withColumnsRenamed({"batch": "batch_id", "files_per_key": "files_per_trip"})

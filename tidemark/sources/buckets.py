@@ -42,13 +42,18 @@ class BucketStore:
         """For every bucket with rows the run whose folder holds it, as the last finished run left them.
 
         With ``before``, only runs with a smaller number count."""
-        runs = [r for r in partition_values(self.spark, f"{self.path}/places", "run") if (before is None or r < before) and self.finished(r)]
-        if not runs:
+        last = self.last_run(before)
+        if last is None:
             return {}
-        if runs[-1] not in self._known:
-            held = self.spark.read.schema(_PLACES).parquet(f"{self.path}/places/run={runs[-1]}").collect()
-            self._known = {runs[-1]: {r.bucket: r.held_by for r in held if r.bucket is not None}}
-        return self._known[runs[-1]]
+        if last not in self._known:
+            held = self.spark.read.schema(_PLACES).parquet(f"{self.path}/places/run={last}").collect()
+            self._known = {last: {r.bucket: r.held_by for r in held if r.bucket is not None}}
+        return self._known[last]
+
+    def last_run(self, before: int | None = None) -> int | None:
+        """The last finished run, or the last with a smaller number than ``before``."""
+        runs = [r for r in partition_values(self.spark, f"{self.path}/places", "run") if (before is None or r < before) and self.finished(r)]
+        return runs[-1] if runs else None
 
     def finished(self, run: int) -> bool:
         return path_exists(self.spark, f"{self.path}/places/run={run}/_SUCCESS")
