@@ -150,6 +150,13 @@ def test_few_vectors_return_all_candidates(spark):
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).collect() == []
 
 
+def test_vectors_of_other_lengths_take_no_part(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(20)] + [(100 + i, [float(i)] * n) for i, n in enumerate((1, 1, 3, 3, 5, 7), 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors, k=2).collect()
+    assert {r.query_id for r in found} == {r.vec_id for r in found} == set(range(20)) and len(found) == 40
+
+
 def test_local_search_fills_sequences():
     lengths = np.array([6, 5, 5, 4])
     assert len(packing.search([[0], [1], [2], [3]], lengths, 10)) == 2

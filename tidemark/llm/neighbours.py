@@ -70,7 +70,7 @@ def nearest(
     nearest vectors found for each row of ``queries``, which has the same columns as ``vectors``.
 
     A query's own id is no candidate. Ties go to the smaller id. Vectors that are null or zero, hold
-    null or non-finite components, or have another length than the pivots take no part, in either
+    null or non-finite components, or have another length than most take no part, in either
     table; a query without candidates has no rows. Pivots are the vectors with the smallest hashes.
     """
     spark = vectors.sparkSession
@@ -78,10 +78,10 @@ def nearest(
     base = write_table(usable(vectors, id_col, vector_col), work.table("vectors"))
     id_type = base.schema["id"].dataType.simpleString()
     result = f"query_id {id_type}, id {id_type}, score double"
-    picked = base.orderBy(F.xxhash64("vector"), "id").limit(pivots).collect()
-    size = len(picked[0]["vector"]) if picked else 0
-    same_size = [r["vector"] for r in picked if len(r["vector"]) == size]
-    chosen = np.array(same_size, np.float64).reshape(len(same_size), size)
+    lengths = base.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    size = lengths["size"] if lengths else 0
+    picked = base.where(F.size("vector") == size).orderBy(F.xxhash64("vector"), "id").limit(pivots).collect()
+    chosen = np.array([r["vector"] for r in picked], np.float64).reshape(len(picked), size)
 
     def posted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
