@@ -85,9 +85,10 @@ class Merges:
     def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray, rank: np.ndarray):
         self.map = IntMap()
         keys, first = np.unique(self._keys(left, right), return_index=True)
-        self.map.add(keys, first)
-        self.merged = np.append(merged, -1).astype(np.int64)
-        self.rank = np.append(rank, NEVER).astype(np.int32)
+        # Merges go by their place in the order; those of one rank make the same symbol.
+        _, made_by, turn = np.unique(rank, return_index=True, return_inverse=True)
+        self.map.add(keys, turn[first])
+        self.merged = merged[made_by].astype(np.int32)
 
     @staticmethod
     def _keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -98,7 +99,7 @@ class Merges:
 
         ``skip(row, end, merge)`` tells which candidate merges to leave out: ``row`` is the string's
         place, ``end`` the number of its original symbols from the start of the right part on, and
-        ``merge`` the number of the merge.
+        ``merge`` the place of the merge in the order of all.
         """
         given = Ragged(symbols, sizes)
         order = np.argsort(sizes, kind="stable")
@@ -118,42 +119,43 @@ class Merges:
 
     def _block(self, row, sizes, symbols, skip) -> tuple[np.ndarray, np.ndarray]:
         width = int(sizes.max()) + 1
-        grid = np.full((len(row), width), -1, np.int64)
+        grid = np.full((len(row), width), -1, np.int32)
         columns = np.arange(width)
         grid[columns < sizes[:, None]] = symbols
-        after = np.maximum(sizes[:, None] - columns, 0)  # original symbols from each place on
+        after = np.maximum(sizes[:, None] - columns, 0).astype(np.int32)  # original symbols from each place on
 
         def candidates(r: np.ndarray, c: np.ndarray) -> np.ndarray:
             a, b = grid[r, c], grid[r, c + 1]
-            found = np.full(len(r), -1, np.int64)
+            found = np.full(len(r), NEVER, np.int64)
             both = np.flatnonzero((a >= 0) & (b >= 0))
-            found[both] = self.map.find(self._keys(a[both], b[both]))
+            known = self.map.find(self._keys(a[both], b[both]))
+            real, known = both[known >= 0], known[known >= 0]
             if skip is not None:
-                real = np.flatnonzero(found >= 0)
-                found[real[skip(row[r[real]], after[r[real], c[real] + 1], found[real])]] = -1
+                met = ~skip(row[r[real]], after[r[real], c[real] + 1], known)
+                real, known = real[met], known[met]
+            found[real] = known
             return found
 
         r, c = np.divmod(np.arange(len(row) * (width - 1)), max(1, width - 1))
-        merge = np.full((len(row), width), -1, np.int64)
+        merge = np.full((len(row), width), NEVER, np.int32)
         merge[r, c] = candidates(r, c)
-        rank = self.rank[merge]
         done = np.full_like(grid, -1)
         place = np.arange(len(row))
         while True:
-            at = rank.argmin(1)
-            going = rank[np.arange(len(at)), at] < NEVER
-            done[place[~going]] = grid[~going]
-            if not going.any():
+            at = merge.argmin(1)
+            best = merge[np.arange(len(at)), at]
+            going, ended = np.flatnonzero(best < NEVER), np.flatnonzero(best == NEVER)
+            done[place[ended], :width] = grid[ended]
+            if not len(going):
                 return done[done >= 0], (done >= 0).sum(1)
-            at, place, row = at[going], place[going], row[going]
-            grid, after, merge, rank = grid[going], after[going], merge[going], rank[going]
+            at, place, row, best = at[going], place[going], row[going], best[going]
+            # Every string left loses a symbol: the gap of the right part closes, and a column fewer is needed.
+            columns = columns[:-1]
+            take = going[:, None] * width + columns + (columns > at[:, None])
+            grid, after, merge = (np.take(x, take) for x in (grid, after, merge))
+            width -= 1
             r = np.arange(len(at))
-            grid[r, at] = self.merged[merge[r, at]]
-            # Close the gap that the right part leaves.
-            take = columns + (columns > at[:, None])
-            take[:, -1] = width - 1
-            grid, after, merge = (np.take_along_axis(x, take, 1) for x in (grid, after, merge))
+            grid[r, at] = self.merged[best]
             merge[r, at] = candidates(r, at)
             left = np.flatnonzero(at > 0)
             merge[left, at[left] - 1] = candidates(left, at[left] - 1)
-            rank = self.rank[merge]

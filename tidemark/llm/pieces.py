@@ -74,19 +74,20 @@ class Encoder:
     def _merge(self, words: SpacedWords, places: np.ndarray, skips: Skip | None) -> np.ndarray:
         """Merges the words at the given places and returns the numbers of the results. With
         ``skips``, the candidate merges that were not skipped are kept too."""
-        texts = [w.decode() for w in words.texts(places)]
-        symbols = self.symbol[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)].astype(np.int64)
-        sizes = np.array([len(t) for t in texts], np.int64)
-        if (symbols < 0).any():
-            parts, at = [], 0
-            for i, t in enumerate(texts):
-                own = symbols[at : at + len(t)]
-                at += len(t)
-                if (own < 0).any():
-                    own = np.concatenate([[s] if s >= 0 else self.bytes[list(c.encode())] for c, s in zip(t, own.tolist())])
-                    sizes[i] = len(own)
-                parts.append(own)
-            symbols = np.concatenate(parts)
+        lengths = words.end[places] - words.start[places]
+        before = np.cumsum(lengths) - lengths
+        data = words.data[np.repeat(words.start[places] - before, lengths) + np.arange(lengths.sum())]
+        row = np.repeat(np.arange(len(places)), lengths)[(data & 0xC0) != 0x80]
+        characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        symbols = self.symbol[characters].astype(np.int64)
+        unknown = symbols < 0
+        if unknown.any():
+            own = characters[unknown]
+            repeats = np.ones(len(symbols), np.int64)
+            repeats[unknown] += (own >= 0x80).astype(np.int64) + (own >= 0x800) + (own >= 0x10000)
+            symbols, row = np.repeat(symbols, repeats), np.repeat(row, repeats)
+            symbols[symbols < 0] = self.bytes[np.frombuffer(own.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        sizes = np.bincount(row, minlength=len(places))
         # A text's first word gets the mark of a space that the text does not have.
         opens = words.opens[places]
         starts = np.cumsum(sizes) - sizes
