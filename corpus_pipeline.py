@@ -7,6 +7,8 @@ one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,22 @@ def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("id"), F.col(column).alias("label"))
 
 
+def _apart(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``stage`` leaves of ``docs``, whose columns keep their values whatever columns the stage adds."""
+    names = [c if c in ("doc_id", "text", "n_chars") else f"column_{i}" for i, c in enumerate(docs.columns)]
+    return stage(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are likelier ordinary than toxic."""
-    scored = toxicity.score_toxicity(docs, _labels(spark, data_dir, "toxic"))
-    return scored.where("predicted = 0").select(*docs.columns)
+    labels = _labels(spark, data_dir, "toxic")
+    return _apart(docs, lambda rows: toxicity.score_toxicity(rows, labels).where("predicted = 0"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the fixed and the learned quality rules."""
-    return quality_rules.judge(docs, _labels(spark, data_dir, "quality")).where("kept").select(*docs.columns)
+    labels = _labels(spark, data_dir, "quality")
+    return _apart(docs, lambda rows: quality_rules.judge(rows, labels).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,8 +48,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document has; ``n_chars`` follows the text."""
-    cut = passages.without_passages(docs, passages.repeated_passages(docs))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    found = passages.repeated_passages(docs)
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return _apart(docs, lambda rows: passages.without_passages(rows, found).withColumn("n_chars", length))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
