@@ -107,7 +107,7 @@ class Merges:
         while start < len(order):
             # Strings of like size share a grid of bounded area.
             area = np.arange(1, len(order) - start + 1) * (sizes[order[start:]] + 1)
-            stop = start + max(1, int(np.searchsorted(area, 1 << 20)))
+            stop = start + max(1, int(np.searchsorted(area, 1 << 17)))
             rows = order[start:stop]
             parts.append(self._block(rows, sizes[rows], given.joined(rows), skip))
             start = stop

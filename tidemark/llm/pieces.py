@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 from tidemark.llm.merges import IntMap, Merges, Ragged, Skip
 from tidemark.llm.piece_model import SPACE, PieceModel, piece_model, read_model
 from tidemark.llm.text_arrays import Words, hash_spans, map_slices, mixed, raw_bytes
-from tidemark.llm.worker_memory import kept_in_worker
+from tidemark.llm.worker_memory import kept_in_worker, release
 
 # Results remembered by a worker process before it starts anew.
-REMEMBERED = 150_000
+REMEMBERED = 60_000
 # Longer words (in bytes), and words whose skipped merges are not all found after so many looks, are
 # merged for their one occurrence. This saves time and never changes a result.
 LONG_WORD, LOOKS = 40, 4
+# Bytes of text encoded and ids decoded at a time, which bounds a worker's memory.
+ENCODED_BYTES, DECODED_IDS = 1 << 19, 250_000
 
 
 @dataclass
@@ -208,7 +210,7 @@ def encode(
         return pa.RecordBatch.from_arrays([*columns, lists], [*part.schema.names[:-1], ids_col])
 
     keyed = rows.select("*", F.xxhash64(id_col, text_col).alias("row_hash"))
-    return keyed.mapInArrow(map_slices(step, text_col), f"{fields}, `{ids_col}` array<int>")
+    return keyed.mapInArrow(map_slices(step, text_col, ENCODED_BYTES), f"{fields}, `{ids_col}` array<int>")
 
 
 def decode(encoded: DataFrame, model_path: str, *, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -217,18 +219,25 @@ def decode(encoded: DataFrame, model_path: str, *, ids_col: str = "ids", text_co
     rows = encoded.select(*[c for c in encoded.columns if c != text_col])
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
 
+    def texts(lists: pa.Array) -> pa.Array:
+        table = _piece_bytes(proto.value)
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        data = table.joined(ids).astype(np.uint8).tobytes()
+        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(table.sizes(ids))])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        # Every text got a space in front.
+        whole = [data[a + 1 : b].decode() for a, b in zip(ends, ends[1:])]
+        return pa.array([t if ok else None for t, ok in zip(whole, lists.is_valid().to_pylist())], pa.string())
+
     def run(batches):
         for batch in batches:
-            texts = []
-            for start in range(0, batch.num_rows, 500):
-                lists = batch[ids_col].slice(start, 500)
-                ids = lists.flatten().to_numpy(zero_copy_only=False)
-                table = _piece_bytes(proto.value)
-                data = table.joined(ids).astype(np.uint8).tobytes()
-                counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-                ends = np.concatenate([[0], np.cumsum(table.sizes(ids))])[np.concatenate([[0], np.cumsum(counts)])].tolist()
-                whole = [data[a + 1 : b].decode() for a, b in zip(ends, ends[1:])]
-                texts += [t if ok else None for t, ok in zip(whole, lists.is_valid().to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_col])
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch[ids_col]), 0).to_numpy(zero_copy_only=False))
+            start = 0
+            while start < batch.num_rows:
+                stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + DECODED_IDS, "right")))
+                part = batch.slice(start, stop - start)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts(part[ids_col])], [*batch.schema.names, text_col])
+                start = stop
+        release()
 
     return rows.mapInArrow(run, f"{fields}, `{text_col}` string")

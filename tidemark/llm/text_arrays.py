@@ -149,11 +149,11 @@ def shingle_sets(words: Words, width: int = 5) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def map_slices(step: Callable[[pa.RecordBatch], pa.RecordBatch], column: str):
+def map_slices(step: Callable[[pa.RecordBatch], pa.RecordBatch], column: str, size: int = SLICE_BYTES):
     """A function for ``DataFrame.mapInArrow`` that applies ``step`` to slices of bounded size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, column):
+        for part in slices(batches, column, size):
             yield step(part)
         release()
 
