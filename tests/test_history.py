@@ -246,3 +246,20 @@ def test_refresh_from_predecessor_equals_full_rebuild(spark):
         new = ev.where(F.col("batch_id") == b).drop("batch_id")
         hist = spark.createDataFrame(H.refresh_from_predecessor(hist, upto, new).collect(), TRIPS.history_type)
     assert as_tuples(hist) == full
+
+
+def test_refresh_rebuilds_only_from_the_earliest_new_event(spark):
+    rnd = random.Random(11)
+    rows = [event(seq, rnd.randint(1, 4), "u", None, image(rnd.choice("abcdef"), rnd.choice([10.0, 11.0, None])), rnd.randint(0, 40) * 1000) for seq in range(1, 121)]
+    rows += rows[:5]  # redelivered copies
+    hist = history(spark, [])
+    for b in (1, 2, 3, 4):
+        new = _events(spark, [r for r in rows if r[1] == b]).drop("batch_id")
+        upto = _events(spark, [r for r in rows if r[1] <= b]).drop("batch_id")
+        kept, rebuilt = H.refresh_recent(hist, upto, new)
+        hist = spark.createDataFrame(kept.unionByName(rebuilt).collect(), TRIPS.history_type)
+        assert as_tuples(hist) == as_tuples(H.build_versions(upto).select(*COLS))
+    late = event(500, 5, "u", None, image("a", 99.0), 100_000)
+    kept, rebuilt = H.refresh_recent(hist, _events(spark, [*rows, late]).drop("batch_id"), _events(spark, [late]).drop("batch_id"))
+    # The version that was open and the new one; all others are kept.
+    assert rebuilt.count() == 2 and kept.count() == hist.count() - 1

@@ -256,6 +256,61 @@ def refresh(
     return keep.select(*spec.history_columns).unionByName(rebuilt.select(*spec.history_columns))
 
 
+# Touched keys are remembered as bits of so many numbers, which bounds their size however many keys there are.
+_MARKS = 1 << 20
+
+
+def _mark(key: str) -> tuple[Column, Column]:
+    """The number and the bit in it that stand for a key."""
+    place = F.xxhash64(key)
+    return F.pmod(place, F.lit(_MARKS)).alias("__word"), F.shiftrightunsigned(place, 58).cast("int").alias("__bit")
+
+
+def marks_of(events: DataFrame, key: str) -> DataFrame:
+    """The keys of ``events`` and their earliest times as marks, of which there is a bounded number."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("__bit"))
+    return events.select("ts_ms", *_mark(key)).groupBy("__word").agg(F.bit_or(bit).alias("__bits"), F.min("ts_ms").alias("__first"))
+
+
+def marked(df: DataFrame, key: str, marks: DataFrame) -> DataFrame:
+    """``df`` with ``__since``: a time at or before the key's first event, or NULL for a key surely without one.
+
+    The marks are broadcast, so no row of ``df`` moves. A few keys without an event share a mark with others."""
+    rows = df.select("*", *_mark(key)).join(F.broadcast(marks), "__word", "left")
+    since = F.when(F.bit_get("__bits", F.col("__bit")) == 1, F.col("__first"))
+    return rows.select(*df.columns, since.alias("__since"))
+
+
+def refresh_recent(
+    history: DataFrame,
+    all_events: DataFrame,
+    new_events: DataFrame,
+    spec: HistorySpec = TRIPS,
+    **kw,
+) -> tuple[DataFrame, DataFrame]:
+    """Bring a full history up to date with new events; returns the rows kept as they are and the new ones.
+
+    ``history`` must be the full history of the events before the batch, ``all_events`` the usable events
+    seen so far, including ``new_events``. From a key's earliest new event on, its versions are built again
+    from its events; the version open until then goes into the build as the event that opened it. So late and
+    repeated events land exactly where a full rebuild would put them.
+
+    The touched keys and their earliest times are broadcast as marks of bounded size, so rows that
+    stay are never shuffled. Keys that share a mark are built again together, with the same result.
+    """
+    key, columns = spec.key, spec.history_columns
+    marks = marks_of(new_events, key)
+    stored = marked(history, key, marks)
+    since = from_ms("__since")
+    ended = F.coalesce(F.col("valid_to") < since, F.lit(False))
+    kept = stored.where(F.col("__since").isNull() | ended)
+    entering = stored.where(~ended & (F.col("valid_from") < since))
+    image = F.struct(*spec.image).cast(spec.image_type).alias("img")
+    opened = entering.select(key, F.unix_millis("valid_from").alias("ts_ms"), F.lit(0).cast("long").alias("seq"), F.lit("u").alias("op"), image)
+    recent = marked(all_events, key, marks).where(F.col("ts_ms") >= F.col("__since")).select(*opened.columns)
+    return kept.select(*columns), build_versions(recent.unionByName(opened), spec, **kw).select(*columns)
+
+
 def refresh_from_predecessor(
     history: DataFrame,
     all_events: DataFrame,

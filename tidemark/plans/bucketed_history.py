@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.time import DAY_MS
 from tidemark.operators import history, normalize
 from tidemark.plans import tables
 from tidemark.sources.buckets import BucketStore, bucket_of, by_bucket
@@ -13,13 +14,16 @@ from tidemark.sources.changelog import batch_ids
 from tidemark.sources.tables import Workspace, partition_values, write_parquet
 from tidemark.spec import TRIPS, HistorySpec
 
+# A run rebuilds little of most trips, so longer stretches of time than a day can share a task.
+REBUILT_MS = 14 * DAY_MS
+
 
 class BucketedHistory:
     """A full type-2 history below ``path`` that changes are added to, run by run.
 
     The changes seen so far are kept by run and bucket. A run adds its own, reads the changes and the stored
-    history of the buckets it touches and rewrites these. A trip with a new change is rebuilt from all its changes, so
-    late and repeated ones land where a full rebuild would put them; the others are copied.
+    history of the buckets it touches and rewrites these. A trip with a new change is rebuilt from the earliest new one
+    on, so late and repeated ones land where a full rebuild would put them; all other versions are copied.
 
     A run that was stopped anywhere can be repeated, and a finished one is not done again.
     """
@@ -46,8 +50,8 @@ class BucketedHistory:
             return
         seen = stored.where(F.col("bucket").isin(touched)).select(*columns)
         before = self.store.read(touched, before=run)
-        rebuilt = history.refresh(before, seen, new.select(key), self.spec)
-        self.store.replace(rebuilt.select(*self.spec.history_columns, bucket), touched, run)
+        kept, rebuilt = history.refresh_recent(before, seen, new, self.spec, bucket_ms=REBUILT_MS)
+        self.store.replace(rebuilt.select("*", bucket), touched, run, copied=kept.select("*", bucket))
 
     def read(self) -> DataFrame:
         """The history as the last finished run left it."""

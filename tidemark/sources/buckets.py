@@ -68,12 +68,14 @@ class BucketStore:
         stored = T.StructType([*self.schema.fields, *_FOLDERS.fields])
         return self.spark.read.schema(stored).option("basePath", f"{self.path}/rows").parquet(*paths).select(*self.schema.fieldNames())
 
-    def replace(self, rows: DataFrame, buckets: Iterable[int], run: int) -> None:
+    def replace(self, rows: DataFrame, buckets: Iterable[int], run: int, copied: DataFrame | None = None) -> None:
         """Make ``rows``, which have a column ``bucket``, the whole content of ``buckets``; others stay.
 
-        Runs are numbered upwards. Repeating a run replaces what it wrote before."""
+        ``copied`` are more rows for them that were read from this store: they are written by the tasks that
+        read them. Runs are numbered upwards. Repeating a run replaces what it wrote before."""
         folder = f"{self.path}/rows/run={run}"
-        write_parquet(by_bucket(rows), folder, mode="overwrite", partition_by=("bucket",))
+        arranged = by_bucket(rows) if copied is None else by_bucket(rows).unionByName(copied)
+        write_parquet(arranged, folder, mode="overwrite", partition_by=("bucket",))
         kept = {b: held for b, held in self.places(before=run).items() if b not in set(buckets)}
         places = kept | {b: run for b in partition_values(self.spark, folder, "bucket")}
         # A row without a bucket stands for an empty table.
