@@ -57,3 +57,14 @@ def test_gate_failure_raises_quality_error(spark):
     with pytest.raises(QualityGateError, match="growth"):
         BatchFlow(spark, ws).run(log(spark, rows), [1])
     assert BatchFlow(spark, ws).last_published() == 0
+
+
+def test_a_batch_stores_only_the_candidates_that_moved(spark):
+    ws = Workspace(spark, "flow-candidates")
+    rows = [event(seq, 1, "c", None, image(key), 5000) for seq, key in enumerate("abcd", 1)]
+    rows += [event(8, 2, "u", None, image("a", 11.0), 6000), event(9, 2, "u", None, image("b", 12.0), 4000)]
+    rows += [event(10, 3, "u", None, image("a", 13.0), 5500), event(11, 3, "u", None, image("b", 14.0), 7000)]
+    BatchFlow(spark, ws).run(log(spark, rows), [1, 2, 3])
+    # The second batch is late for b and the third for a.
+    stored = {(r.b, r.trip_id) for r in ws.read("candidates").collect()}
+    assert stored == {(1, "a"), (1, "b"), (1, "c"), (1, "d"), (2, "a"), (3, "b")}

@@ -6,7 +6,7 @@ Workspace layout (all Parquet):
 * ``bronze/batch_id=b``            the landed change log
 * ``silver/batch_id=b``            flattened creates and updates of landed batch ``b``
 * ``quarantine/batch_id=b``        log rows that flattening set aside, with their reason
-* ``candidates/b=<b>``             each trip's newest change over batches ``1..b``
+* ``candidates/b=<b>``             changes of batch ``b`` that are their trip's newest over batches ``1..b``
 * ``history/b=<b>/kind=closed``    versions closed by batch ``b`` (closed versions never change)
 * ``history/b=<b>/kind=current``   the open versions after batch ``b``
 * ``published/b=<b>``              written only after batch ``b`` passed its checks
@@ -122,23 +122,26 @@ class BatchFlow:
 
         # Each trip's candidate is its newest change over batches 1..b; only trips whose
         # candidate moved in this batch can change the history.
-        newest = history.latest_per_key(silver_changes(silver_b, spec))
+        changes = silver_changes(silver_b, spec)
+        moved = history.latest_per_key(changes, spec)
         if not self._rows:
             self.last_published()
-        before = max((p for p in self._rows if p < b), default=0)
-        if not before:
-            moved, candidates = newest, newest
-        else:
-            previous = self._read(f"candidates/b={before}", self.candidate_type)
-            moved = newest.join(previous.select(spec.key, F.struct("ts_ms", "seq").alias("__p")), spec.key, "left").where(
-                F.col("__p").isNull() | (F.struct("ts_ms", "seq") > F.col("__p"))
-            ).drop("__p")
-            candidates = history.latest_per_key(previous.unionByName(newest))
-        write_parquet(candidates, ws.table(f"candidates/b={b}"), mode="overwrite")
-
-        # Closed versions are appended under this batch; the open ones replace the previous set.
+        published = [p for p in self._rows if p < b]
+        before = max(published, default=0)
+        if before:
+            stored = self._read("candidates", T.StructType([*self.candidate_type.fields, T.StructField("b", T.IntegerType())]))
+            earlier = history.marked(stored.where(F.col("b").isin(published)), spec.key, history.marks_of(changes, spec.key))
+            newest = earlier.where("__since IS NOT NULL").groupBy(spec.key).agg(F.max(F.struct("ts_ms", "seq")).alias("__p"))
+            moved = moved.join(newest, spec.key, "left").where(F.col("__p").isNull() | (F.struct("ts_ms", "seq") > F.col("__p"))).drop("__p")
+        write_parquet(moved, ws.table(f"candidates/b={b}"), mode="overwrite")
+        moved = self._read(f"candidates/b={b}", self.candidate_type)
+
+        # Closed versions are appended under this batch; the open ones replace the previous set. Those of
+        # trips that did not move are copied without a shuffle.
         current = self.history(before).where(F.col("is_current")) if before else empty_history(spark, spec)
-        merged = history.merge_latest(current, moved, spec)
+        current = history.marked(current, spec.key, history.marks_of(moved, spec.key))
+        merged = history.merge_latest(current.where("__since IS NOT NULL"), moved, spec)
+        merged = merged.select(*COLS).unionByName(current.where("__since IS NULL").select(*COLS))
         out = merged.select(*COLS, F.when(F.col("is_current"), F.lit("current")).otherwise(F.lit("closed")).alias("kind"))
         write_parquet(out, ws.table(f"history/b={b}"), mode="overwrite", partition_by=("kind",))
 
