@@ -8,7 +8,7 @@ from builders import as_tuples, event, image, log
 from tidemark.operators import history, normalize
 from tidemark.operators.audit import batch_profile
 from tidemark.sources import changelog
-from tidemark.sources.tables import Workspace, write_parquet
+from tidemark.sources.tables import Workspace, session_conf, write_parquet
 from tidemark.streaming import BatchMergeStream, HistoryStream, ProfileStream, SilverStream
 
 
@@ -61,3 +61,13 @@ def test_batches_are_merged_once_however_often_they_arrive(spark):
             BatchMergeStream(spark, landing, ws.table("out")).run_available()
     merged = BatchMergeStream(spark, landing, ws.table("out"))
     assert as_tuples(merged.history()) == as_tuples(history.batch_fold(normalize.changes(log(spark, rows))))
+
+
+def test_tasks_share_the_rows_of_one_file(spark):
+    ws = Workspace(spark, "shared-file")
+    _land(spark, ws.table("landing"), [event(seq, 1, None, None, image("k"), 1000) for seq in range(40)], 1)
+    stream = SilverStream(spark, ws.table("landing"), ws.table("out"))
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stream.run_available()
+    assert stream.quarantined().count() == 40
+    assert ws.read("out/quarantine").select(F.input_file_name()).distinct().count() > 1

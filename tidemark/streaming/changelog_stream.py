@@ -123,7 +123,8 @@ class SilverStream(_Stream):
     def _batch(self, df: DataFrame, epoch: int) -> None:
         spec = self.spec
         e = F.lit(epoch).cast("long")
-        rows = df.withColumn("__reason", normalize.first_broken_rule(spec)).persist()
+        # Dealt by event once: a file may be one task's work, and every step below looks for copies of events.
+        rows = df.withColumn("__reason", normalize.first_broken_rule(spec)).drop("before").repartition("seq").persist()
         batches = _small_values(rows, "batch_id")
         seen = self._seen(batches, epoch).withColumn("__seen", F.lit(True))
         passing = rows.where(F.col("__reason").isNull())
