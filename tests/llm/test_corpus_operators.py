@@ -70,6 +70,35 @@ def test_groups_of_similar_texts(spark, texts):
     assert similar_texts.similar_texts(docs.limit(0)).collect() == []
 
 
+def test_edited_copies_meet_their_original_first(spark, monkeypatch):
+    """Copies with edits of their own are closer to the original than to each other: few pairs are compared."""
+    draw = random.Random(11)
+    original = made_up_text(draw, 150)
+    rows = [(0, " ".join(original))]
+    for i in range(1, 61):
+        copy = list(original)
+        for at in draw.sample(range(150), 3):
+            copy[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    compared = []
+    similar = similar_texts._similar
+    monkeypatch.setattr(similar_texts, "_similar", lambda pairs, *more: compared.append(pairs.count()) or similar(pairs, *more))
+    found = similar_texts.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+    assert sum(compared) < 3 * len(rows)
+
+
+def test_a_workspace_deletes_only_tables_it_wrote(spark):
+    mine = Workspace(spark, "mine")
+    mine.write(spark.range(3), "done")
+    write_table(spark.range(3), mine.table("other"))
+    again = Workspace(spark, path=mine.path)
+    again.drop("done", "other")
+    assert mine.exists("done")
+    mine.drop("done", "other")
+    assert not mine.exists("done") and mine.exists("other")
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100)], "a long, b long")
     found = {r["node"]: r["root"] for r in components(links).collect()}
