@@ -140,6 +140,18 @@ def test_passages_of_which_an_earlier_text_has_parts(spark):
     assert {(i + 2, i + 3) for i in range(0, len(rows), 4)} - whole == set()
 
 
+def test_edited_passages_of_which_an_earlier_text_has_parts(spark):
+    draw = random.Random(12)
+    rows = []
+    for _ in range(40):
+        shared = made_up_text(draw, 70)
+        edited = shared[:35] + made_up_text(draw, 1) + shared[36:]
+        for middle in (shared[14:54], edited, shared):
+            rows.append((len(rows), " ".join(made_up_text(draw, 50) + middle + made_up_text(draw, 50))))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(i + 1, i + 2) for i in range(0, len(rows), 3)} <= {(r["first_id"], r["doc_id"]) for r in found}
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(600, 16)).astype(np.float32)
