@@ -63,6 +63,14 @@ def test_untouched_buckets_keep_their_files(spark):
     assert "k0" in {r.trip_id for r in stored.store.read([touched]).collect()}
 
 
+def test_stored_changes_of_a_trip_lie_side_by_side(spark):
+    stored = BucketedHistory(spark, Workspace(spark, "buckets-test").table("h"), n_buckets=1)
+    rows = [event(i, 1, "u", None, image(f"k{i % 7}", float(i)), 1000 + i) for i in range(70)]
+    stored.add(normalize.changes(log(spark, rows).coalesce(1)), 1)
+    keys = [r.trip_id for r in spark.read.parquet(f"{stored.path}/changes/run=1").coalesce(1).collect()]
+    assert len(keys) == 70 and sum(a != b for a, b in zip(keys, keys[1:])) == 6
+
+
 def test_running_checks_equal_a_full_scan_of_every_batch(spark):
     rows = made_up_log(random.Random(9), 120)
     rows += [event(500, 4, "d", image("k1"), None, 1000), event(501, 4, "d", image("k1"), None, 2000)]

@@ -49,6 +49,8 @@ def build_versions(
     ``events`` has ``<key>, ts_ms, seq, op, img`` (``img`` the after image; see
     ``normalize.changes``) and optionally ``rank``, which orders events of one instant before
     ``seq`` does and is never collapsed across (an initial snapshot row has rank 0, log events 1).
+    Optional too is ``beside``, a time in whose stretch an event is worked on instead of its own; in the order of
+    a key's events it must never fall.
     Per key, events are ordered by ``ts_ms``, rank, ``seq``; of events at one instant only the
     largest ``seq`` is kept. A change opens a version unless its tracked fields equal those of
     the previous event (NULL equal to NULL), which then are the open version's; ``valid_to`` is
@@ -62,7 +64,8 @@ def build_versions(
     key = spec.key
     if "rank" not in events.columns:
         events = events.withColumn("rank", F.lit(1))
-    events = events.withColumn("__b", time_bucket(F.col("ts_ms"), bucket_ms))
+    beside = F.col("beside" if "beside" in events.columns else "ts_ms")
+    events = events.withColumn("__b", time_bucket(beside, bucket_ms))
     collapsed = (
         events.repartition(key, "__b")
         .groupBy(key, "__b", "ts_ms", "rank")
@@ -306,8 +309,16 @@ def refresh_recent(
     kept = stored.where(F.col("__since").isNull() | ended)
     entering = stored.where(~ended & (F.col("valid_from") < since))
     image = F.struct(*spec.image).cast(spec.image_type).alias("img")
-    opened = entering.select(key, F.unix_millis("valid_from").alias("ts_ms"), F.lit(0).cast("long").alias("seq"), F.lit("u").alias("op"), image)
-    recent = marked(all_events, key, marks).where(F.col("ts_ms") >= F.col("__since")).select(*opened.columns)
+    opened = entering.select(
+        key,
+        F.unix_millis("valid_from").alias("ts_ms"),
+        F.lit(0).cast("long").alias("seq"),
+        F.lit("u").alias("op"),
+        image,
+        # However old it is, it is worked on together with the first events after it.
+        F.col("__since").alias("beside"),
+    )
+    recent = marked(all_events, key, marks).where(F.col("ts_ms") >= F.col("__since")).withColumn("beside", F.col("ts_ms")).select(*opened.columns)
     return kept.select(*columns), build_versions(recent.unionByName(opened), spec, **kw).select(*columns)
 
 

@@ -31,12 +31,13 @@ def with_neighbours(
     ``order`` must order the rows of a key totally, and the ``bucket`` column must be
     non-decreasing along that order (typically ``floor(time / width)`` where time is the first
     order column). Key columns must not be NULL. The neighbour struct is NULL for the first (or
-    last) row of a key. When ``df`` is already partitioned on (key, bucket), no row moves again.
+    last) row of a key. When ``df`` is already partitioned on (key, bucket), no row moves again: only one
+    summary of each bucket is sent to its key, and sent back where it has a neighbour in another bucket.
     """
     key = list(key)
     order = list(order)
     payload = F.struct(*[F.col(c) for c in carry])
-    d = df.withColumn("__payload", payload)
+    d = df.dropna(subset=[*key, bucket]).withColumn("__payload", payload)
     within = Window.partitionBy(*key, bucket).orderBy(*[F.col(c) for c in order])
     if prev:
         d = d.withColumn("__lag", F.lag("__payload").over(within))
@@ -48,14 +49,15 @@ def with_neighbours(
         F.max(ordered).alias("__last"), F.min(ordered).alias("__first")
     )
     across = Window.partitionBy(*key).orderBy(bucket)
-    picks = [*key, bucket]
+    picks = []
     if prev:
         summary = summary.withColumn("__from_prev", F.lag("__last").over(across).getField("p"))
         picks.append("__from_prev")
     if next:
         summary = summary.withColumn("__from_next", F.lead("__first").over(across).getField("p"))
         picks.append("__from_next")
-    out = d.join(summary.select(*picks), [*key, bucket], "inner")
+    elsewhere = summary.select(*key, bucket, *picks).dropna("all", subset=picks)
+    out = d.join(elsewhere, [*key, bucket], "left")
     if prev:
         out = out.withColumn(prev, F.coalesce(F.col("__lag"), F.col("__from_prev")))
     if next:

@@ -15,7 +15,7 @@ from tidemark.sources.tables import Workspace, partition_values, write_parquet
 from tidemark.spec import TRIPS, HistorySpec
 
 # A run rebuilds little of most trips, so longer stretches of time than a day can share a task.
-REBUILT_MS = 14 * DAY_MS
+REBUILT_MS = 28 * DAY_MS
 
 
 class BucketedHistory:
@@ -30,7 +30,7 @@ class BucketedHistory:
 
     def __init__(self, spark: SparkSession, path: str, spec: HistorySpec = TRIPS, n_buckets: int = 16):
         self.spark, self.path, self.spec, self.n_buckets = spark, path.rstrip("/"), spec, n_buckets
-        self.store = BucketStore(spark, f"{self.path}/history", spec.history_type)
+        self.store = BucketStore(spark, f"{self.path}/history", spec.history_type, together=spec.key)
         event = T.StructType().add(spec.key, T.StringType()).add("ts_ms", T.LongType()).add("seq", T.LongType())
         self.event_type = event.add("op", T.StringType()).add("img", spec.image_type)
         self.stored_type = T.StructType(self.event_type.fields).add("run", T.LongType()).add("bucket", T.IntegerType())
@@ -42,7 +42,7 @@ class BucketedHistory:
         key, columns = F.col(self.spec.key), self.event_type.fieldNames()
         bucket = bucket_of(key, self.n_buckets).alias("bucket")
         folder = f"{self.path}/changes/run={run}"
-        write_parquet(by_bucket(events.select(*columns, bucket)), folder, mode="overwrite", partition_by=("bucket",))
+        write_parquet(by_bucket(events.select(*columns, bucket), self.spec.key), folder, mode="overwrite", partition_by=("bucket",))
         stored = self.spark.read.schema(self.stored_type).parquet(f"{self.path}/changes").where(F.col("run") <= run)
         new = stored.where(F.col("run") == run)
         touched = partition_values(self.spark, folder, "bucket")

@@ -26,16 +26,19 @@ def bucket_of(key: Column, n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
 
 
-def by_bucket(df: DataFrame) -> DataFrame:
-    """``df`` arranged for writing by its column ``bucket``: few files for each, and a large bucket shared by tasks."""
-    return df.hint("rebalance", "bucket")
+def by_bucket(df: DataFrame, together: str | None = None) -> DataFrame:
+    """``df`` arranged for writing by its column ``bucket``: few files for each, and a large bucket shared by tasks.
+
+    Rows equal in ``together`` lie side by side in a file, where what they have in common takes little room."""
+    arranged = df.hint("rebalance", "bucket")
+    return arranged.sortWithinPartitions("bucket", together) if together else arranged
 
 
 class BucketStore:
-    """Rows with the columns of ``schema``, kept in numbered buckets below ``path``."""
+    """Rows with the columns of ``schema``, kept in numbered buckets below ``path``, those equal in ``together`` side by side."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, together: str | None = None):
+        self.spark, self.path, self.schema, self.together = spark, path.rstrip("/"), schema, together
         self._known: dict[int, dict[int, int]] = {}  # the places after the run that was looked up last
 
     def places(self, before: int | None = None) -> dict[int, int]:
@@ -74,7 +77,9 @@ class BucketStore:
         ``copied`` are more rows for them that were read from this store: they are written by the tasks that
         read them. Runs are numbered upwards. Repeating a run replaces what it wrote before."""
         folder = f"{self.path}/rows/run={run}"
-        arranged = by_bucket(rows) if copied is None else by_bucket(rows).unionByName(copied)
+        arranged = by_bucket(rows, self.together)
+        if copied is not None:
+            arranged = arranged.unionByName(copied)
         write_parquet(arranged, folder, mode="overwrite", partition_by=("bucket",))
         kept = {b: held for b, held in self.places(before=run).items() if b not in set(buckets)}
         places = kept | {b: run for b in partition_values(self.spark, folder, "bucket")}
